@@ -1,0 +1,190 @@
+"""Per-key processors with state and timers, for logic that window functions cannot express.
+
+A `KeyedProcessor` sees one key's rows in order and may keep value, list and map state and register timers on a
+clock column. A timer due at or before a row's clock fires before that row; timers still pending at the end of a
+key's rows fire in time order.
+
+`process_keyed` runs a processor as a fold: rows are hash-partitioned by key, sorted by key and order inside each
+partition, and streamed through `mapInPandas` in Arrow batches. Only the current key's state is held, so memory
+does not grow with the number of rows of a key; a key's rows are handled by one task, in order.
+"""
+
+from __future__ import annotations
+
+import heapq
+from collections.abc import Callable, Iterator, Sequence
+from typing import Any
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+class KeyState:
+    """State of one key: a value slot, a list and a map, plus its pending timers."""
+
+    def __init__(self) -> None:
+        self.value: Any = None
+        self.items: list = []
+        self.entries: dict = {}
+        self._timers: list[int] = []
+        self._cancelled: set[int] = set()
+
+    def register_timer(self, at: int) -> None:
+        if at not in self._timers:
+            heapq.heappush(self._timers, at)
+            self._cancelled.discard(at)
+
+    def delete_timer(self, at: int) -> None:
+        if at in self._timers:
+            self._cancelled.add(at)
+
+    def pending_timers(self) -> list[int]:
+        return sorted(t for t in self._timers if t not in self._cancelled)
+
+    def _pop_due(self, clock: int | None) -> int | None:
+        while self._timers:
+            t = self._timers[0]
+            if t in self._cancelled:
+                heapq.heappop(self._timers)
+                self._cancelled.discard(t)
+                continue
+            if clock is None or t <= clock:
+                return heapq.heappop(self._timers)
+            return None
+        return None
+
+
+class KeyedProcessor:
+    """Override `process` (and `on_timer` when timers are used). `emit` appends one output row (a tuple)."""
+
+    def process(self, key: tuple, row: Any, state: KeyState, emit: Callable[[tuple], None]) -> None:
+        raise NotImplementedError
+
+    def on_timer(self, key: tuple, at: int, state: KeyState, emit: Callable[[tuple], None]) -> None:
+        return None
+
+
+def _run(batches: Iterator[pd.DataFrame], factory: Callable[[], KeyedProcessor], keys: Sequence[str],
+         clock: str | None, out_cols: Sequence[str]) -> Iterator[pd.DataFrame]:
+    proc = factory()
+    current: tuple | None = None
+    state: KeyState | None = None
+    out: list[tuple] = []
+    emit = out.append
+
+    def close(key: tuple, st: KeyState) -> None:
+        while True:
+            t = st._pop_due(None)
+            if t is None:
+                return
+            proc.on_timer(key, t, st, emit)
+
+    for pdf in batches:
+        cols = list(pdf.columns)
+        key_idx = [cols.index(k) for k in keys]
+        clock_idx = cols.index(clock) if clock else None
+        for rec in pdf.itertuples(index=False, name="Row"):
+            key = tuple(rec[i] for i in key_idx)
+            if state is None or key != current:
+                if state is not None:
+                    close(current, state)
+                current, state = key, KeyState()
+            if clock_idx is not None:
+                now = rec[clock_idx]
+                while True:
+                    t = state._pop_due(now)
+                    if t is None:
+                        break
+                    proc.on_timer(key, t, state, emit)
+            proc.process(key, rec, state, emit)
+        if out:
+            yield pd.DataFrame(out, columns=list(out_cols))
+            out.clear()
+    if state is not None:
+        close(current, state)
+    if out:
+        yield pd.DataFrame(out, columns=list(out_cols))
+
+
+def process_keyed(df: DataFrame, keys: Sequence[str], order: Sequence[str], factory: Callable[[], KeyedProcessor],
+                  schema: T.StructType, clock: str | None = None, partitions: int | None = None) -> DataFrame:
+    """Run a processor over each key's rows in `order`. `clock` (a long column) drives timers."""
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    laid = df.repartition(n, *keys).sortWithinPartitions(*keys, *order)
+    out_cols = [f.name for f in schema.fields]
+    key_list, clock_col = list(keys), clock
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        return _run(batches, factory, key_list, clock_col, out_cols)
+
+    return laid.mapInPandas(run, schema)
+
+
+# -- processors used by the alert jobs --------------------------------------------------------------------------
+
+SMALLEST_POSITIVE_DOUBLE = 5e-324
+
+
+class RisingAlert(KeyedProcessor):
+    """Alert when values keep rising for `duration_us` of the clock without a fall.
+
+    A rise arms a timer if none is armed, a fall disarms it, an equal value does nothing; a firing timer alerts
+    and disarms. With `first_arms`, the previous value starts at the smallest positive double, so a positive first
+    reading is a rise; otherwise the first reading only sets the baseline.
+    Rows are `(seq, clock, value)`; output rows are `(key, armed_seq, alert_us)`.
+    """
+
+    def __init__(self, duration_us: int, first_arms: bool):
+        self.duration_us = duration_us
+        self.first_arms = first_arms
+
+    def process(self, key, row, state, emit):
+        seq, now, v = row[0], row[1], row[2]
+        last = state.value
+        if last is None:
+            if not self.first_arms:
+                state.value = v
+                return
+            last = SMALLEST_POSITIVE_DOUBLE
+        armed = state.entries.get("armed")
+        if v > last and armed is None:
+            at = now + self.duration_us
+            state.entries["armed"] = (at, seq)
+            state.register_timer(at)
+        elif v < last and armed is not None:
+            state.delete_timer(armed[0])
+            state.entries["armed"] = None
+        state.value = v
+
+    def on_timer(self, key, at, state, emit):
+        armed = state.entries.get("armed")
+        if armed is not None and armed[0] == at:
+            emit((key[0], armed[1], at))
+            state.entries["armed"] = None
+
+
+class PeriodicTotal(KeyedProcessor):
+    """A row arms a timer `period_us` ahead if none is armed; firing reports the cumulative row count.
+
+    Rows are `(seq, clock)`; output rows are `(key, fire_us, total)`.
+    """
+
+    def __init__(self, period_us: int):
+        self.period_us = period_us
+
+    def process(self, key, row, state, emit):
+        state.value = (state.value or 0) + 1
+        if not state.pending_timers():
+            state.register_timer(row[1] + self.period_us)
+
+    def on_timer(self, key, at, state, emit):
+        emit((key[0], at, state.value or 0))
+
+
+def to_micros(df: DataFrame, *cols: str) -> DataFrame:
+    """Replace timestamp columns by epoch microseconds, the clock unit of processors."""
+    for c in cols:
+        df = df.withColumn(c, F.unix_micros(c))
+    return df

@@ -116,9 +116,10 @@ def merged_watermark(df: DataFrame, source: str, delay_ms: int = 0, seq: str = "
     last_chunk = chunked.agg(F.max(ordering.CHUNK)).first()[0]
     # The carry of a source holds from the chunk after its appearance up to its next appearance; the table has
     # at most chunks x sources rows.
-    carry = per.select("source", "carry", F.explode(F.sequence(
-        F.col(ordering.CHUNK) + 1, F.coalesce(F.col("next_chunk"), F.lit(last_chunk)))).alias(ordering.CHUNK))
-    carry = carry.where(F.col(ordering.CHUNK) <= last_chunk)
+    lo = F.col(ordering.CHUNK) + 1
+    hi = F.coalesce(F.col("next_chunk"), F.lit(last_chunk))
+    span = F.when(lo <= hi, F.sequence(lo, hi)).otherwise(F.array().cast("array<bigint>"))
+    carry = per.select("source", "carry", F.explode(span).alias(ordering.CHUNK))
     both = (chunked.select(ordering.CHUNK, "seq", "source", "t", F.lit(0).alias("is_carry"))
             .unionByName(carry.select(ordering.CHUNK, F.lit(None).cast("long").alias("seq"), "source",
                                       F.col("carry").alias("t"), F.lit(1).alias("is_carry"))))

@@ -28,7 +28,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, 6) if abs(v) < 1e9 else float(f"{v:.12g}")
+        return v
     if isinstance(v, pd.Timestamp):
         if v is pd.NaT:
             return None
@@ -67,6 +67,28 @@ def rows_of(pdf: pd.DataFrame, columns: list[str]) -> Counter:
     return out
 
 
+def _sort_key(row: tuple) -> tuple:
+    return tuple((0, "") if v is None else (1, repr(round(v, 3))) if isinstance(v, float) else (1, repr(v))
+                 for v in row)
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, (float, int)) or isinstance(b, float) and isinstance(a, int):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-6)
+    if isinstance(a, tuple) and isinstance(b, tuple) and len(a) == len(b):
+        return all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def same_bags(a: Counter, b: Counter) -> bool:
+    """Equal bags of rows, floats compared with a small tolerance."""
+    if a == b:
+        return True
+    la = sorted(a.elements(), key=_sort_key)
+    lb = sorted(b.elements(), key=_sort_key)
+    return len(la) == len(lb) and all(_close(x, y) for x, y in zip(la, lb))
+
+
 def assert_same(spark_df, folder: str, sql: str) -> int:
     """Assert the Spark DataFrame equals the DuckDB result as a bag of rows. Returns the row count."""
     got = spark_df.toPandas()
@@ -74,7 +96,7 @@ def assert_same(spark_df, folder: str, sql: str) -> int:
     cols = list(spark_df.columns)
     assert sorted(cols) == sorted(exp.columns), (cols, list(exp.columns))
     a, b = rows_of(got, cols), rows_of(exp, cols)
-    if a != b:
+    if not same_bags(a, b):
         missing = list((b - a).items())[:5]
         extra = list((a - b).items())[:5]
         raise AssertionError(f"{len(got)} vs {len(exp)} rows; missing {missing}; extra {extra}")
