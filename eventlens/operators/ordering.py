@@ -107,6 +107,13 @@ class KeyedOrder:
             F.floor((onum - F.col(_HOT_LO)) / F.col(_HOT_WIDTH))).cast("long")
         return joined.withColumn(CHUNK, chunk), hot
 
+    def reuse(self, df: DataFrame) -> KeyedOrder:
+        """The same chunking over `df`, a DataFrame derived from this one that still has the chunk columns."""
+        other = KeyedOrder.__new__(KeyedOrder)
+        other.__dict__.update(self.__dict__)
+        other.df = df
+        return other
+
     def window(self) -> Window:
         return Window.partitionBy(*self.keys, CHUNK).orderBy(*self.order)
 
