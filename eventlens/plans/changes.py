@@ -47,7 +47,7 @@ def cdc_materialize(spark: SparkSession, tables: str) -> DataFrame:
 CDC_MATERIALIZE_SQL = f"""
 WITH {_VALID},
 k AS (SELECT CASE WHEN op = 'd' THEN before.id ELSE after.id END AS id, op, after.name AS name, log_offset FROM c),
-l AS (SELECT id, arg_max({'op': op, 'name': name}, log_offset) AS last FROM k GROUP BY id)
+l AS (SELECT id, arg_max({{'op': op, 'name': name}}, log_offset) AS last FROM k GROUP BY id)
 SELECT id, last.name AS name FROM l WHERE last.op <> 'd'
 """
 
