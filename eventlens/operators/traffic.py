@@ -128,3 +128,20 @@ def clean_behavior(behavior: DataFrame) -> tuple[DataFrame, DataFrame]:
     quarantine = once.where(F.col("reason").isNotNull()).select(
         "seq", "user_id", "item_id", "category_id", "behavior", "ts", "reason")
     return clean, quarantine
+
+
+def hot_items_behind_watermark(behavior: DataFrame, size: str = HOUR, n: int = 3) -> DataFrame:
+    """Top `n` items per hour as a zero-delay stream in arrival order would finalize them.
+
+    A page view is dropped when any earlier arrival (smaller `seq`, any behaviour, with a time) already had a time at
+    or after the end of the view's hour: by then the hour had been ranked. The global running maximum of time in
+    arrival order comes from `ordering.max_before`.
+    """
+    from eventlens.operators.ordering import max_before
+
+    rows = behavior.where(F.col("ts").isNotNull()).dropDuplicates(["seq"]).select("seq", "ts", "item_id", "behavior")
+    marked = _hour(max_before(rows, [], ["seq"], F.col("ts"), "_seen"), size)
+    kept = marked.where((normalized("behavior") == "pv") & F.col("item_id").isNotNull()
+                        & (F.col("_seen").isNull() | (F.col("_seen") < F.col("window_end"))))
+    counts = kept.groupBy("item_id", "window_start", "window_end").agg(F.count(F.lit(1)).alias("views"))
+    return top_items(counts, n)

@@ -33,6 +33,24 @@ FROM ranked WHERE rank <= 3
 """
 
 
+def hot_items_stream(spark: SparkSession, tables: str) -> DataFrame:
+    """Final rankings of the streaming hourly top items: views behind the zero-delay watermark are dropped."""
+    return traffic.hot_items_behind_watermark(read_table(spark, tables, "user_behavior"))
+
+
+HOT_ITEMS_STREAM_SQL = f"""
+WITH r AS (SELECT DISTINCT seq, item_id, behavior, ts FROM user_behavior WHERE ts IS NOT NULL),
+m AS (SELECT *, max(ts) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen,
+             {_HOUR} AS window_start FROM r),
+counts AS (SELECT window_start, item_id, count(*) AS views FROM m
+           WHERE {_NORM} = 'pv' AND item_id IS NOT NULL
+             AND (seen IS NULL OR seen < window_start + INTERVAL 1 HOUR) GROUP BY 1, 2),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY window_start ORDER BY views DESC, item_id) AS rank FROM counts)
+SELECT window_start, window_start + INTERVAL 1 HOUR AS window_end, CAST(rank AS INTEGER) AS rank, item_id, views
+FROM ranked WHERE rank <= 3
+"""
+
+
 def page_views_hourly(spark: SparkSession, tables: str) -> DataFrame:
     """Page views per event-time hour."""
     return traffic.page_views_per_window(read_table(spark, tables, "user_behavior"))
