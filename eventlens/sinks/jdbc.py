@@ -49,11 +49,12 @@ def jdbc_upsert(df: DataFrame, url: str, table: str, key: str, values: list[str]
     if column_types:
         writer = writer.option("createTableColumnTypes", column_types)
     writer.jdbc(url, staging)
-    sets = ", ".join(f"{v} = s.{v}" for v in [*values, order])
-    cols = ", ".join([key, *values, order])
-    vals = ", ".join(f"s.{c}" for c in [key, *values, order])
-    merge = (f"MERGE INTO {table} t USING {staging} s ON t.{key} = s.{key} "
-             f"WHEN MATCHED AND s.{order} > t.{order} THEN UPDATE SET {sets} "
+    q = _quote
+    sets = ", ".join(f"{q(v)} = s.{q(v)}" for v in [*values, order])
+    cols = ", ".join(q(c) for c in [key, *values, order])
+    vals = ", ".join(f"s.{q(c)}" for c in [key, *values, order])
+    merge = (f"MERGE INTO {table} t USING {staging} s ON t.{q(key)} = s.{q(key)} "
+             f"WHEN MATCHED AND s.{q(order)} > t.{q(order)} THEN UPDATE SET {sets} "
              f"WHEN NOT MATCHED THEN INSERT ({cols}) VALUES ({vals})")
     try:
         _execute(spark_of(df), url, [merge], props)
@@ -61,6 +62,11 @@ def jdbc_upsert(df: DataFrame, url: str, table: str, key: str, values: list[str]
         _execute(spark_of(df), url, [f"DROP TABLE {staging}"], props)
 
 
+def _quote(name: str) -> str:
+    """ANSI-quoted identifier, matching the quoted column names Spark gives the tables it creates."""
+    return f'"{name}"'
+
+
 def spark_of(df: DataFrame) -> SparkSession:
     return df.sparkSession
 

@@ -11,20 +11,29 @@ def text_scan(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path)
 
 
-def csv_table(spark: SparkSession, name: str, schema: T.StructType | str, path: str, sep: str = ",") -> DataFrame:
+NULL_MARK = "\\N"
+
+
+def csv_table(spark: SparkSession, name: str, schema: T.StructType | str, path: str, sep: str = ",",
+              null_value: str = NULL_MARK) -> DataFrame:
     """Register a typed, headerless UTF-8 CSV file as the SQL table `name` and return it.
 
     The schema is given, never inferred; rows that do not fit it fail the read instead of turning into nulls.
+    Nulls are written as `null_value`, so an empty string and a null stay distinct.
     """
     df = (spark.read.schema(schema).option("header", "false").option("sep", sep).option("encoding", "UTF-8")
-          .option("mode", "FAILFAST").option("multiLine", "true").csv(path))
+          .option("mode", "FAILFAST").option("multiLine", "true").option("escape", '"')
+          .option("nullValue", null_value)
+          .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(path))
     df.createOrReplaceTempView(name)
     return df
 
 
-def write_csv(df: DataFrame, path: str, sep: str = ",") -> None:
+def write_csv(df: DataFrame, path: str, sep: str = ",", null_value: str = NULL_MARK) -> None:
     """Write a headerless CSV that `csv_table` reads back unchanged (quoted where needed)."""
-    df.write.mode("overwrite").option("header", "false").option("sep", sep).option("escape", '"').csv(path)
+    (df.write.mode("overwrite").option("header", "false").option("sep", sep).option("escape", '"')
+     .option("nullValue", null_value).option("emptyValue", '""')
+     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(path))
 
 
 def line_stream(spark: SparkSession, folder: str, max_files_per_trigger: int = 1) -> DataFrame:
