@@ -1,0 +1,113 @@
+"""Bulk generation of synthetic sensor readings, smoke levels and orders, for load tests and demos.
+
+Every value is a function of `(seed, row position)` through a seeded 64-bit hash, never of the partition layout, so
+the same arguments give the same table on any cluster size. Rows come from `spark.range`, so generation runs in
+parallel on the executors and the row count is bounded only by storage.
+
+These tables are inputs for trying out the jobs at a chosen size; the jobs themselves read landed tables.
+"""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from eventlens.operators.ordering import running
+
+# Random walk of the simulated sensors: start mean, start deviation and per-tick step deviation, in degrees.
+SENSOR_MEAN = 65.0
+SENSOR_SPREAD = 20.0
+SENSOR_STEP = 0.5
+# A smoke level is HIGH when a standard normal draw exceeds this value, so about 21% of levels are HIGH.
+SMOKE_HIGH_ABOVE = 0.8
+# Inclusive ranges of the synthetic orders: order id, user id, and a uniform amount.
+ORDER_ID_RANGE = (1, 100_000)
+ORDER_USER_RANGE = (1, 1_000_000)
+ORDER_AMOUNT_RANGE = (1.0, 1000.0)
+
+DEFAULT_START = "2024-01-01 00:00:00"
+_MANTISSA = 1 << 53
+# Steps are summed as whole nanodegrees, so the walk is exact and identical however the rows are chunked.
+_STEP_UNITS = 1e9
+
+
+def uniform(seed: int, salt: int, *cols: Column) -> Column:
+    """A value in the open interval (0, 1), fixed by `seed`, `salt` and the given columns."""
+    bits = F.xxhash64(F.lit(seed), F.lit(salt), *cols).bitwiseAND(F.lit(_MANTISSA - 1))
+    return (bits.cast("double") + F.lit(0.5)) / F.lit(float(_MANTISSA))
+
+
+def standard_normal(seed: int, salt: int, *cols: Column) -> Column:
+    """A standard normal draw by the Box-Muller transform of two hashed uniforms."""
+    u1 = uniform(seed, 2 * salt, *cols)
+    u2 = uniform(seed, 2 * salt + 1, *cols)
+    return F.sqrt(F.lit(-2.0) * F.log(u1)) * F.cos(F.lit(2.0 * math.pi) * u2)
+
+
+def _times(tick: Column, start: str, interval_ms: int) -> Column:
+    start_us = F.unix_micros(F.to_timestamp(F.lit(start)))
+    return F.timestamp_micros(start_us + tick * F.lit(interval_ms * 1000))
+
+
+def generate_readings(spark: SparkSession, sensors: int = 10, ticks: int = 100, mean: float = SENSOR_MEAN,
+                      spread: float = SENSOR_SPREAD, step: float = SENSOR_STEP, seed: int = 0,
+                      start: str = DEFAULT_START, interval_ms: int = 1000,
+                      partitions: int | None = None) -> DataFrame:
+    """Readings of `sensors` sensors (`sensor_1` ...) over `ticks` ticks, each a Gaussian random walk.
+
+    A sensor starts at `mean + N(0, 1) * spread` and adds `N(0, 1) * step` before every reading, the first
+    included. All sensors report once per tick, `interval_ms` apart from `start`, in id order; `seq` numbers the
+    readings in that order. Columns match the landed readings: `seq, sensor_id, temperature, ts, arrival_ts`.
+    The walk is a running sum per sensor, which stays parallel however many ticks one sensor has; steps are
+    rounded to a nanodegree so that the sum is exact.
+    """
+    rows = spark.range(0, sensors * ticks, numPartitions=partitions)
+    idx = F.col("id") % F.lit(sensors)
+    tick = F.floor(F.col("id") / F.lit(sensors)).cast("long")
+    base = rows.select(F.col("id").alias("seq"), idx.alias("_idx"), tick.alias("_tick"))
+    units = F.round(standard_normal(seed, 1, F.col("_idx"), F.col("_tick")) * F.lit(step * _STEP_UNITS))
+    base = base.withColumn("_step", units.cast("long"))
+    walked = running(base, ["_idx"], ["_tick"], [("_walk", "sum", F.col("_step"))])
+    origin = F.lit(mean) + standard_normal(seed, 0, F.col("_idx")) * F.lit(spread)
+    ts = _times(F.col("_tick"), start, interval_ms)
+    return walked.select(
+        "seq", F.concat(F.lit("sensor_"), (F.col("_idx") + 1).cast("string")).alias("sensor_id"),
+        (origin + F.col("_walk") / F.lit(_STEP_UNITS)).alias("temperature"),
+        ts.alias("ts"), ts.alias("arrival_ts"))
+
+
+def generate_levels(spark: SparkSession, ticks: int = 100, seed: int = 0, start: str = DEFAULT_START,
+                    interval_ms: int = 1000, partitions: int | None = None) -> DataFrame:
+    """One smoke level per tick: `HIGH` when a standard normal draw exceeds 0.8, otherwise `LOW`.
+
+    Columns match the landed smoke levels: `seq, level, ts`.
+    """
+    rows = spark.range(0, ticks, numPartitions=partitions)
+    level = F.when(standard_normal(seed, 0, F.col("id")) > F.lit(SMOKE_HIGH_ABOVE), "HIGH").otherwise("LOW")
+    return rows.select(F.col("id").alias("seq"), level.alias("level"),
+                       _times(F.col("id"), start, interval_ms).alias("ts"))
+
+
+def _uniform_int(seed: int, salt: int, lo: int, hi: int, *cols: Column) -> Column:
+    """A uniform integer in `[lo, hi]`."""
+    return (F.lit(lo) + F.floor(uniform(seed, salt, *cols) * F.lit(hi - lo + 1))).cast("long")
+
+
+def generate_orders(spark: SparkSession, n: int = 1000, seed: int = 0, start: str = DEFAULT_START,
+                    interval_ms: int = 1, partitions: int | None = None) -> DataFrame:
+    """`n` random orders: `seq, order_id, user_id, amount, ts`.
+
+    Order id is uniform in 1..100,000, user id in 1..1,000,000 and the amount in the open interval (1, 1000); the
+    order ids repeat, as in the source they model.
+    """
+    rows = spark.range(0, n, numPartitions=partitions)
+    i = F.col("id")
+    lo, hi = ORDER_AMOUNT_RANGE
+    return rows.select(
+        i.alias("seq"),
+        _uniform_int(seed, 0, *ORDER_ID_RANGE, i).alias("order_id"),
+        _uniform_int(seed, 1, *ORDER_USER_RANGE, i).alias("user_id"),
+        (F.lit(lo) + uniform(seed, 2, i) * F.lit(hi - lo)).alias("amount"),
+        _times(i, start, interval_ms).alias("ts"))

@@ -1,0 +1,57 @@
+"""Synthetic tables: reproducible whatever the partitioning, with the documented distributions and ranges."""
+
+from __future__ import annotations
+
+import math
+
+import pandas as pd
+from pyspark.sql import functions as F
+
+from eventlens.sources import generators as g
+
+
+def test_readings_do_not_depend_on_partitioning(spark, tiny_chunks):
+    a = g.generate_readings(spark, sensors=3, ticks=40, seed=5, partitions=1).orderBy("seq").collect()
+    b = g.generate_readings(spark, sensors=3, ticks=40, seed=5, partitions=7).orderBy("seq").collect()
+    assert a == b
+    assert [r["sensor_id"] for r in a[:4]] == ["sensor_1", "sensor_2", "sensor_3", "sensor_1"]
+    assert g.generate_readings(spark, sensors=3, ticks=40, seed=6).orderBy("seq").collect() != a
+
+
+def test_readings_are_a_random_walk(spark, tiny_chunks):
+    pdf = g.generate_readings(spark, sensors=4, ticks=60, seed=1, partitions=3).toPandas()
+    assert len(pdf) == 240 and pdf["seq"].is_unique
+    assert (pdf["ts"] == pdf["arrival_ts"]).all()
+    # Brute force: consecutive readings of one sensor differ by one step, one tick apart.
+    for _, grp in pdf.sort_values("seq").groupby("sensor_id"):
+        steps = grp["temperature"].diff().dropna()
+        assert steps.abs().max() < 0.5 * 6
+        assert (grp["ts"].diff().dropna() == pd.Timedelta(seconds=1)).all()
+
+
+def test_reading_distributions(spark):
+    df = g.generate_readings(spark, sensors=4000, ticks=3, seed=2)
+    first = df.where(F.col("seq") < 4000).agg(F.avg("temperature"), F.stddev("temperature")).first()
+    assert abs(first[0] - 65.0) < 1.5 and abs(first[1] - 20.0) < 1.5
+    steps = g.generate_readings(spark, sensors=1, ticks=20000, seed=3).toPandas()["temperature"].diff().dropna()
+    assert abs(steps.mean()) < 0.02 and abs(steps.std() - 0.5) < 0.02
+
+
+def test_levels_share_of_high(spark):
+    rows = g.generate_levels(spark, ticks=40000, seed=4).groupBy("level").count().collect()
+    counts = {r["level"]: r["count"] for r in rows}
+    assert set(counts) == {"HIGH", "LOW"}
+    expected = 0.5 * math.erfc(0.8 / math.sqrt(2))
+    assert abs(counts["HIGH"] / 40000 - expected) < 0.01
+
+
+def test_orders_ranges(spark):
+    df = g.generate_orders(spark, n=50000, seed=7, partitions=5)
+    r = df.agg(F.min("order_id"), F.max("order_id"), F.min("user_id"), F.max("user_id"),
+               F.min("amount"), F.max("amount"), F.avg("amount"), F.count_distinct("seq")).first()
+    assert 1 <= r[0] and r[1] <= 100_000 and r[1] > 99_000
+    assert 1 <= r[2] and r[3] <= 1_000_000
+    assert 1.0 < r[4] and r[5] < 1000.0 and abs(r[6] - 500.5) < 10
+    assert r[7] == 50000
+    assert df.orderBy("seq").limit(20).collect() == g.generate_orders(spark, n=50000, seed=7, partitions=1) \
+        .orderBy("seq").limit(20).collect()
