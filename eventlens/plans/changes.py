@@ -38,6 +38,16 @@ c AS (SELECT log_offset, topic_part, payload->>'$.op' AS op,
 
 CDC_ENVELOPE_PARSE_SQL = f"WITH {_VALID} SELECT * FROM c"
 
+CDC_QUARANTINE_SQL = """
+WITH e AS (SELECT DISTINCT log_offset, payload FROM change_envelopes WHERE payload IS NOT NULL),
+j AS (SELECT log_offset, json_type(payload) = 'OBJECT' AS is_object FROM e WHERE json_valid(payload)),
+v AS (SELECT log_offset FROM e WHERE json_valid(payload) AND json_type(payload) = 'OBJECT'
+                                  AND payload->>'$.op' IN ('r', 'c', 'u', 'd'))
+SELECT e.log_offset, CASE WHEN j.is_object THEN 'unknown_op' ELSE 'invalid_json' END AS reason, e.payload
+FROM e LEFT JOIN j ON j.log_offset = e.log_offset
+WHERE e.log_offset NOT IN (SELECT log_offset FROM v)
+"""
+
 
 def cdc_materialize(spark: SparkSession, tables: str) -> DataFrame:
     """Current contents of `accounts`: last change per id wins, deletes remove rows."""

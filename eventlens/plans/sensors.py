@@ -402,6 +402,21 @@ WITH {_LINES_PARSED_SQL}
 SELECT seq, sensor_id, to_timestamp(secs) AS ts, temperature FROM lv
 """
 
+SENSOR_LINE_QUARANTINE_SQL = r"""
+WITH lp AS (
+  SELECT *, list_transform(string_split(line, ','), lambda x: regexp_replace(x, '^\s+|\s+$', '', 'g')) AS p
+  FROM sensor_lines),
+r AS (
+  SELECT seq, file_name, line_no, line,
+         CASE WHEN len(p) <> 3 THEN 'field_count'
+              WHEN p[1] = '' THEN 'empty_id'
+              WHEN NOT regexp_full_match(p[2], '[0-9]{1,10}') THEN 'bad_seconds'
+              WHEN NOT regexp_full_match(p[3], '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN 'bad_temperature'
+         END AS reason
+  FROM lp)
+SELECT * FROM r WHERE reason IS NOT NULL
+"""
+
 
 def resumable_sensor_ingest(spark: SparkSession, tables: str) -> DataFrame:
     """The landed table of the resumable ingest: one row per valid line with its source file."""

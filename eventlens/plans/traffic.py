@@ -146,6 +146,14 @@ def behavior_quarantine(spark: SparkSession, tables: str) -> DataFrame:
     return bad
 
 
+BEHAVIOR_QUARANTINE_SQL = f"""
+SELECT DISTINCT seq, user_id, item_id, category_id, behavior, ts,
+       CASE WHEN ts IS NULL THEN 'missing_ts' WHEN item_id IS NULL THEN 'missing_item_id'
+            ELSE 'bad_behavior' END AS reason
+FROM user_behavior
+WHERE ts IS NULL OR item_id IS NULL OR behavior IS NULL OR {_NORM} NOT IN ('pv', 'cart', 'fav', 'buy')
+"""
+
 BEHAVIOR_CLEAN_LOAD_SQL = f"""
 SELECT DISTINCT seq, user_id, item_id, category_id, {_NORM} AS behavior, ts,
        DATE '1970-01-01' + CAST(epoch_us(ts) // 86400000000 AS INTEGER) AS event_date

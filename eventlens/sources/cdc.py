@@ -20,17 +20,24 @@ ENVELOPE = T.StructType([
     T.StructField("ts_ms", T.LongType()),
 ])
 OPS = ("r", "c", "u", "d")
+_CORRUPT = "_corrupt"
 
 
 def _parsed(envelopes: DataFrame) -> DataFrame:
     once = envelopes.dropDuplicates(["log_offset"]).where(F.col("payload").isNotNull())
-    # FAILFAST is not available per row; PERMISSIVE yields null for text that is not a JSON object.
-    env = F.from_json("payload", ENVELOPE, {"mode": "PERMISSIVE"})
+    # PERMISSIVE parsing keeps text that is not one JSON object (truncated, an array, a scalar) in `_corrupt`.
+    schema = T.StructType([*ENVELOPE.fields, T.StructField(_CORRUPT, T.StringType())])
+    env = F.from_json("payload", schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
     return once.select("log_offset", "topic_part", "payload", env.alias("e"))
 
 
+def _is_object() -> F.Column:
+    return F.col("e").isNotNull() & F.col(f"e.{_CORRUPT}").isNull()
+
+
 def _valid(p: DataFrame) -> F.Column:
-    return F.col("e").isNotNull() & F.col("e.op").isin(*OPS)
+    """True for a JSON object with a known operation, false otherwise (never null)."""
+    return _is_object() & F.coalesce(F.col("e.op").isin(*OPS), F.lit(False))
 
 
 def parse_changes(envelopes: DataFrame) -> DataFrame:
@@ -48,7 +55,7 @@ def parse_changes(envelopes: DataFrame) -> DataFrame:
 def quarantined_changes(envelopes: DataFrame) -> DataFrame:
     """Envelopes whose payload is not JSON or has no known operation: `log_offset, reason, payload`."""
     p = _parsed(envelopes)
-    reason = F.when(F.col("e").isNull(), F.lit("invalid_json")).otherwise(F.lit("unknown_op"))
+    reason = F.when(_is_object(), F.lit("unknown_op")).otherwise(F.lit("invalid_json"))
     return p.where(~_valid(p)).select("log_offset", reason.alias("reason"), "payload")
 
 

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import datetime
+
 import pytest
 
 from eventlens.plans import changes, custom, messages, users
+from eventlens.sources import cdc
+from eventlens.tables import SCHEMAS
 from sqlcheck import assert_same
 
 CASES = [
@@ -15,6 +19,7 @@ CASES = [
     (messages.dynamic_keyword_filter, messages.DYNAMIC_KEYWORD_FILTER_SQL),
     (messages.config_gated_release, messages.CONFIG_GATED_RELEASE_SQL),
     (changes.cdc_envelope_parse, changes.CDC_ENVELOPE_PARSE_SQL),
+    (changes.cdc_quarantine, changes.CDC_QUARANTINE_SQL),
     (changes.cdc_materialize, changes.CDC_MATERIALIZE_SQL),
     (changes.cdc_keyless_bag, changes.CDC_KEYLESS_BAG_SQL),
     (changes.cdc_upsert_stream, changes.CDC_UPSERT_STREAM_SQL),
@@ -40,3 +45,19 @@ def test_matches_sql_on_odd_rows(spark, odd_dir, job, sql):
 @pytest.mark.parametrize("job,sql", CASES[:3], ids=IDS[:3])
 def test_matches_sql_with_hot_keys_split(spark, small_dir, tiny_chunks, job, sql):
     assert_same(job(spark, small_dir), small_dir, sql)
+
+
+def test_every_envelope_is_parsed_or_quarantined(spark):
+    # Made-up envelopes for the test: a good change, its redelivery, a tombstone, truncated text, an array,
+    # a scalar, an object without an operation and one with an unknown operation.
+    t = datetime.datetime(2024, 1, 1)
+    good = '{"before": null, "after": {"id": 1, "name": "a"}, "source": {"lsn": 5}, "op": "c", "ts_ms": 1}'
+    rows = [(1, 0, "1", good, t), (1, 0, "1", good, t), (2, 0, "1", None, t),
+            (3, 0, "2", '{"before": null, "after": {"id": 2, "name": "b"}, "source": {"lsn": 6', t),
+            (4, 0, "3", "[1, 2]", t), (5, 0, "4", '"x"', t), (6, 0, "5", '{"after": {"id": 3}}', t),
+            (7, 0, "6", '{"op": "t", "ts_ms": 2}', t)]
+    env = spark.createDataFrame(rows, SCHEMAS["change_envelopes"])
+    parsed = {r["log_offset"]: r["op"] for r in cdc.parse_changes(env).collect()}
+    held = {r["log_offset"]: r["reason"] for r in cdc.quarantined_changes(env).collect()}
+    assert parsed == {1: "c"}
+    assert held == {3: "invalid_json", 4: "invalid_json", 5: "invalid_json", 6: "unknown_op", 7: "unknown_op"}

@@ -32,6 +32,7 @@ CASES = [
     (plans.sensor_reading_union, plans.SENSOR_READING_UNION_SQL),
     (plans.sensor_smoke_connect, plans.SENSOR_SMOKE_CONNECT_SQL),
     (plans.sensor_line_ingest, plans.SENSOR_LINE_INGEST_SQL),
+    (plans.sensor_line_quarantine, plans.SENSOR_LINE_QUARANTINE_SQL),
     (plans.resumable_sensor_ingest, plans.RESUMABLE_SENSOR_INGEST_SQL),
     (plans.sensor_kafka_relay, plans.SENSOR_KAFKA_RELAY_SQL),
     (plans.sensor_latest_kv, plans.SENSOR_LATEST_KV_SQL),
