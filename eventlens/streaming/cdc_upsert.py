@@ -3,13 +3,13 @@
 Each micro-batch is merged by id into the current snapshot: per id, the change with the larger `log_offset` wins,
 whether it came in this batch or earlier. Deletes stay in the table as markers (`deleted = true`), so a replayed
 older change cannot bring a row back. A batch writes a new snapshot folder named after its batch id and then a
-small commit file; a batch that already committed is skipped, so a restart after a failure neither loses nor
-applies a batch twice. Readers take the newest committed snapshot.
+one-row commit table; a batch that already committed is skipped, so a restart after a failure neither loses nor
+applies a batch twice. Readers take the newest committed snapshot. Snapshots and commits are written by Spark, so
+the target may live on any file system Spark writes to; a commit only becomes visible when its write job commits.
 """
 
 from __future__ import annotations
 
-import json
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,16 +26,27 @@ TARGET = T.StructType([
 ])
 
 
-def _commits(target: str) -> list[int]:
-    folder = os.path.join(target, "_commits")
-    if not os.path.isdir(folder):
-        return []
-    return sorted(int(f[:-5]) for f in os.listdir(folder) if f.endswith(".json"))
+_COMMIT = T.StructType([T.StructField("batch_id", T.LongType())])
+
+
+def _commit_root(target: str) -> str:
+    return os.path.join(target, "_commits")
+
+
+def _commits(spark: SparkSession, target: str) -> list[int]:
+    """Batch ids whose commit table was written completely, in order."""
+    try:
+        done = spark.read.schema(_COMMIT).json(_commit_root(target)).collect()
+    except Exception as exc:  # no batch has committed yet
+        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+            return []
+        raise
+    return sorted({r["batch_id"] for r in done})
 
 
 def current_snapshot(spark: SparkSession, target: str) -> DataFrame:
     """All rows of the newest committed snapshot, delete markers included."""
-    done = _commits(target)
+    done = _commits(spark, target)
     if not done:
         return spark.createDataFrame([], TARGET)
     return spark.read.schema(TARGET).parquet(os.path.join(target, f"v={done[-1]}"))
@@ -57,17 +68,12 @@ def merge_changes(current: DataFrame, changes: DataFrame) -> DataFrame:
 
 def apply_batch(spark: SparkSession, envelopes: DataFrame, target: str, batch_id: int) -> None:
     """Merge one batch of raw envelopes into the target; idempotent per `batch_id`."""
-    if batch_id in _commits(target):
+    if batch_id in _commits(spark, target):
         return
     merged = merge_changes(current_snapshot(spark, target), parse_changes(envelopes))
-    out = os.path.join(target, f"v={batch_id}")
-    merged.write.mode("overwrite").parquet(out)
-    commits = os.path.join(target, "_commits")
-    os.makedirs(commits, exist_ok=True)
-    tmp = os.path.join(commits, f".{batch_id}.tmp")
-    with open(tmp, "w") as fh:
-        json.dump({"batch_id": batch_id}, fh)
-    os.replace(tmp, os.path.join(commits, f"{batch_id}.json"))
+    merged.write.mode("overwrite").parquet(os.path.join(target, f"v={batch_id}"))
+    marker = spark.createDataFrame([(batch_id,)], _COMMIT).coalesce(1)
+    marker.write.mode("overwrite").json(os.path.join(_commit_root(target), f"b={batch_id}"))
 
 
 def start(spark: SparkSession, source: str, target: str, checkpoint: str, max_files_per_trigger: int = 1,
