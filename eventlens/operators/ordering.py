@@ -12,7 +12,8 @@ window runs per `(key, chunk)`. Exactness across chunk edges is restored in two
 * neighbour functions (`lag`, `lead`, short row frames) are recomputed for the rows at chunk edges, whose
   neighbours are all among the first and last rows of the nearby chunks.
 
-The per-chunk tables hold one row per hot chunk, at most `rows / chunk_rows`, so broadcasting them is bounded.
+The per-chunk tables hold one row per hot chunk, at most `rows / chunk_rows` and never more than `MAX_HOT_CHUNKS`
+(the chunk size doubles until the count fits), so broadcasting them is bounded on any input size.
 With no keys, the whole table is one key and is chunked the same way: a global running count or maximum then costs
 one shuffle of the data plus a tiny table.
 """
@@ -32,7 +33,7 @@ _HOT_WIDTH = "_hot_width"
 _CONST_KEY = "_all"
 
 DEFAULT_CHUNK_ROWS = 1_000_000
-# Upper bound on the number of hot chunks kept in the broadcast lookup table.
+# Upper bound on the number of hot chunks, which bounds the broadcast carry tables; larger inputs get larger chunks.
 MAX_HOT_CHUNKS = 200_000
 
 
@@ -85,17 +86,21 @@ class KeyedOrder:
                  .where(F.col("_n") > self.chunk_rows))
         # Bounded: at most rows / chunk_rows keys can exceed chunk_rows rows.
         hot_rows = stats.collect()
+        # Keep the chunk table within its bound on any input size: double the chunk size until it fits.
+        chunk = self.chunk_rows
+        while True:
+            hot_rows = [r for r in hot_rows if r["_n"] > chunk]
+            if sum(math.ceil(r["_n"] / chunk) for r in hot_rows) <= MAX_HOT_CHUNKS:
+                break
+            chunk *= 2
+        self.chunk_rows = chunk
         if not hot_rows:
             return base.withColumn(CHUNK, F.lit(0).cast("long")), None
         out = []
-        total_chunks = 0
         for r in hot_rows:
-            n_chunks = max(1, math.ceil(r["_n"] / self.chunk_rows))
+            n_chunks = max(1, math.ceil(r["_n"] / chunk))
             width = max(1, math.ceil((r["_hi"] - r["_lo"] + 1) / n_chunks))
-            total_chunks += n_chunks
             out.append(tuple(r[k] for k in self.keys) + (int(r["_lo"]), int(width)))
-        if total_chunks > MAX_HOT_CHUNKS:
-            raise ValueError(f"{total_chunks} hot chunks exceed the broadcast bound; raise eventlens.chunk.rows")
         key_fields = [base.schema[k] for k in self.keys]
         schema = T.StructType([T.StructField(f.name, f.dataType, True) for f in key_fields] + [
             T.StructField(_HOT_LO, T.LongType()), T.StructField(_HOT_WIDTH, T.LongType())])

@@ -65,3 +65,16 @@ def test_matches_sql_on_odd_rows(spark, odd_dir, job, sql):
 @pytest.mark.parametrize("job,sql", CASES, ids=IDS)
 def test_matches_sql_with_hot_keys_split(spark, small_dir, tiny_chunks, job, sql):
     assert_same(job(spark, small_dir), small_dir, sql)
+
+
+BOUNDED = [c for c in CASES if c[0] in (plans.global_running_index, plans.sensor_rolling_max_by,
+                                        plans.temperature_jump_alerts, plans.merged_watermark_audit)]
+
+
+@pytest.mark.parametrize("job,sql", BOUNDED, ids=[c[0].__name__ for c in BOUNDED])
+def test_chunks_grow_to_fit_their_bound(spark, small_dir, tiny_chunks, monkeypatch, job, sql):
+    from eventlens.operators import ordering
+
+    # With at most 5 chunks allowed, the chunk size doubles from 7 rows until the chunk table fits.
+    monkeypatch.setattr(ordering, "MAX_HOT_CHUNKS", 5)
+    assert_same(job(spark, small_dir), small_dir, sql)
