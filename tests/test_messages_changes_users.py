@@ -61,3 +61,14 @@ def test_every_envelope_is_parsed_or_quarantined(spark):
     held = {r["log_offset"]: r["reason"] for r in cdc.quarantined_changes(env).collect()}
     assert parsed == {1: "c"}
     assert held == {3: "invalid_json", 4: "invalid_json", 5: "invalid_json", 6: "unknown_op", 7: "unknown_op"}
+
+
+def test_whitelist_with_a_large_dictionary_uses_the_scanner(spark, small_dir, odd_dir, monkeypatch, capsys):
+    from eventlens.operators import text
+
+    monkeypatch.setattr(text, "SEMI_JOIN_TERMS", 0)
+    for folder in (small_dir, odd_dir):
+        df = messages.whitelist_messages(spark, folder)
+        df.explain()
+        assert "MapInPandas" in capsys.readouterr().out
+        assert_same(df, folder, messages.WHITELIST_MESSAGES_SQL)
