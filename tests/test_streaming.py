@@ -55,6 +55,16 @@ def test_cdc_upsert_stream_survives_restart_and_redelivery(spark, small_dir, scr
     # A batch that already committed is skipped when replayed.
     cdc_upsert.apply_batch(spark, env.limit(0), target, 0)
     assert same(cdc_upsert.read_target(spark, target), expected)
+    # A batch of one made-up create rewrites one bucket only; the other buckets keep their earlier versions.
+    hi = env.agg(F.max("log_offset")).first()[0]
+    new = ('{"before": null, "after": {"id": 990000001, "name": "new"}, "source": {"lsn": 1}, "op": "c", '
+           '"ts_ms": 1}')
+    one = spark.createDataFrame([(hi + 1, 0, "990000001", new, None)], env.schema)
+    cdc_upsert.apply_batch(spark, one, target, 100)
+    written = [d for d in os.listdir(os.path.join(target, "v=100")) if d.startswith("bucket=")]
+    assert len(written) == 1
+    added = spark.createDataFrame([(990000001, "new")], "id long, name string")
+    assert same(cdc_upsert.read_target(spark, target), expected.unionByName(added))
 
 
 def test_resumable_ingest_lands_each_line_once(spark, small_dir, scratch_dir):
