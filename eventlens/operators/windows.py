@@ -6,7 +6,7 @@ and `window_end`. Processing-time windows read the recorded `arrival_ts`, so res
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.functions.expressions import add_micros, interval_micros
@@ -78,19 +78,22 @@ def global_sessions(df: DataFrame, time_col: str, value: str, gap: str = "5 seco
                     bucket: str = "1 minute") -> DataFrame:
     """Sum and count per global burst: rows at most `gap` apart (by `time_col`) share a burst.
 
-    Each time bucket is sessionized on its own; a bucket's first local session then joins the previous bucket's
-    last one when the pause between them is within the gap. Burst ids are a global running count of burst starts
-    over the small table of local sessions, so no task ever sorts the whole input.
+    Rows are first combined per distinct time, so equal times never need a tie order. Each time bucket is then
+    sessionized on its own with the chunked running operators, so a bucket holding most of the rows is still
+    spread over many tasks; a bucket's first local session joins the previous bucket's last one when the pause
+    between them is within the gap. Burst ids are a global running count of burst starts over the small table of
+    local sessions, so no task ever sorts the whole input.
     """
     gap_us = interval_micros(gap)
     bucket_us = max(interval_micros(bucket), gap_us)
     t = F.unix_micros(time_col)
     rows = df.select(t.alias("t"), F.col(value).alias("v")).withColumn("b", F.floor(F.col("t") / bucket_us))
-    w = Window.partitionBy("b").orderBy("t")
-    rows = rows.withColumn("_new", F.coalesce((F.col("t") - F.lag("t").over(w)) > gap_us, F.lit(True)).cast("int"))
-    rows = rows.withColumn("_local", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    local = rows.groupBy("b", "_local").agg(F.min("t").alias("first_t"), F.max("t").alias("last_t"),
-                                           F.sum("v").alias("v_sum"), F.count(F.lit(1)).alias("n"))
+    points = rows.groupBy("b", "t").agg(F.sum("v").alias("v"), F.count(F.lit(1)).alias("n"))
+    points = ordering.max_before(points, ["b"], ["t"], F.col("t"), "_prev")
+    points = points.withColumn("_new", (F.col("_prev").isNull() | ((F.col("t") - F.col("_prev")) > gap_us)).cast("int"))
+    points = ordering.running(points, ["b"], ["t"], [("_local", "sum", F.col("_new"))])
+    local = points.groupBy("b", "_local").agg(F.min("t").alias("first_t"), F.max("t").alias("last_t"),
+                                             F.sum("v").alias("v_sum"), F.sum("n").alias("n"))
     # Last time before each local session across all earlier sessions: a global running max over a small table.
     local = ordering.max_before(local, [], ["first_t"], F.col("last_t"), "prev_last")
     local = local.withColumn("starts", (F.col("prev_last").isNull()
