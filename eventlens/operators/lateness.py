@@ -72,16 +72,17 @@ def allowed_lateness_updates(readings: DataFrame, key: str = "sensor_id", size:
     cls = (F.when(wm.isNull() | (wm < fired), F.lit("on_time"))
            .when(wm < closed, F.lit("late")))
     m = m.withColumn("cls", cls).where(F.col("cls").isNotNull())
-    part = Window.partitionBy(key, "window_start")
-    # A window holds rows of one key within one window length, so these partitions stay small.
-    m = m.withColumn("on_time", F.count(F.when(F.col("cls") == "on_time", 1)).over(part))
-    m = m.where(F.col("on_time") > 0)
-    first = (m.where(F.col("cls") == "on_time").groupBy(key, "window_start", "window_end")
-             .agg(F.first("on_time").alias("readings")).withColumn("kind", F.lit("first")))
-    late_order = Window.partitionBy(key, "window_start").orderBy("seq").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    updates = (m.where(F.col("cls") == "late")
-               .withColumn("readings", F.col("on_time") + F.count(F.lit(1)).over(late_order))
+    # On-time counts per window combine on the map side; late rows then look up their window's count and take a
+    # running count in arrival order, chunked when one window holds very many late rows.
+    on_time = (m.where(F.col("cls") == "on_time").groupBy(key, "window_start", "window_end")
+               .agg(F.count(F.lit(1)).alias("on_time")))
+    first = on_time.withColumnRenamed("on_time", "readings").withColumn("kind", F.lit("first"))
+    late = m.where(F.col("cls") == "late").select("seq", key, "window_start", "window_end")
+    same_window = (late[key].eqNullSafe(on_time[key]) & (late["window_start"] == on_time["window_start"]))
+    late = late.join(on_time, same_window, "inner").select("seq", late[key], late["window_start"],
+                                                          late["window_end"], "on_time")
+    late = ordering.running(late, [key, "window_start"], ["seq"], [("_n", "count", F.lit(1))])
+    updates = (late.withColumn("readings", F.col("on_time") + F.col("_n"))
                .select(key, "window_start", "window_end", "readings").withColumn("kind", F.lit("update")))
     cols = [key, "window_start", "window_end", "kind", F.col("readings").cast("long").alias("readings")]
     return first.select(*cols).unionByName(updates.select(*cols))
