@@ -28,27 +28,36 @@ def jump_alerts(readings: DataFrame, key: str = "sensor_id", value: str = "tempe
 
 
 def _rising(readings: DataFrame, key: str, value: str, duration_ms: int, first_arms: bool) -> DataFrame:
+    """Rising alerts per key, run independently on the stretches of rows between falls.
+
+    After a falling reading the processor is always disarmed with that reading as its last value, whatever came
+    before; so the rows of a key split, after each fall, into segments that run on their own. The previous value
+    comes from a chunked `lag` and the segment number from a chunked running count of falls, so a key with very
+    many rows is spread over many tasks as long as it ever falls.
+    """
     rows = fold.to_micros(readings.where(F.col(value).isNotNull()).select(key, "seq", "arrival_ts", value),
                           "arrival_ts")
-    rows = rows.select(key, "seq", "arrival_ts", value)
+
+    def compute(d: DataFrame, w) -> DataFrame:
+        return d.withColumn("_last", F.lag(value).over(w))
+
+    rows = ordering.with_neighbors(rows, [key], ["seq"], compute, ["_last"], 1, "seq")
+    # The first reading compares with the smallest positive double when it may arm, and is a baseline otherwise.
+    first = F.lit(fold.SMALLEST_POSITIVE_DOUBLE) if first_arms else F.lit(None).cast("double")
+    last = F.coalesce(F.col("_last"), first)
+    rows = rows.select(key, "seq", "arrival_ts", F.coalesce(F.col(value) > last, F.lit(False)).alias("_rise"),
+                       F.coalesce(F.col(value) < last, F.lit(False)).alias("_fall"))
+    rows = ordering.running(rows, [key], ["seq"], [("_seg", "sum", F.col("_fall").cast("long"))], exclusive=True)
+    rows = rows.select(key, F.coalesce(F.col("_seg"), F.lit(0)).alias("_seg"), "seq", "arrival_ts", "_rise",
+                       "_fall")
     schema = T.StructType([T.StructField(key, T.StringType()), T.StructField("armed_seq", T.LongType()),
                            T.StructField("alert_us", T.LongType())])
     duration_us = duration_ms * 1000
-
-    def factory() -> fold.KeyedProcessor:
-        return _RisingRows(duration_us, first_arms)
-
-    out = fold.process_keyed(rows, [key], ["seq"], factory, schema, clock="arrival_ts")
+    out = fold.process_keyed(rows, [key, "_seg"], ["seq"], lambda: fold.RisingSegment(duration_us), schema,
+                             clock="arrival_ts")
     return out.select(key, "armed_seq", F.timestamp_micros("alert_us").alias("alert_ts"))
 
 
-class _RisingRows(fold.RisingAlert):
-    """Adapter from rows `(key, seq, clock, value)` to the processor's `(seq, clock, value)`."""
-
-    def process(self, key, row, state, emit):
-        super().process(key, (row[1], row[2], row[3]), state, emit)
-
-
 def rising_alerts(readings: DataFrame, key: str = "sensor_id", value: str = "temperature",
                   duration_ms: int = 10_000) -> DataFrame:
     """Alert when a key's value keeps rising for `duration_ms` of arrival time; a positive first reading counts

@@ -124,39 +124,31 @@ def process_keyed(df: DataFrame, keys: Sequence[str], order: Sequence[str], fact
 
 # -- processors used by the alert jobs --------------------------------------------------------------------------
 
+# Starting "previous value" of a rising alert whose first reading may arm: the smallest positive double.
 SMALLEST_POSITIVE_DOUBLE = 5e-324
 
 
-class RisingAlert(KeyedProcessor):
+class RisingSegment(KeyedProcessor):
     """Alert when values keep rising for `duration_us` of the clock without a fall.
 
-    A rise arms a timer if none is armed, a fall disarms it, an equal value does nothing; a firing timer alerts
-    and disarms. With `first_arms`, the previous value starts at the smallest positive double, so a positive first
-    reading is a rise; otherwise the first reading only sets the baseline.
-    Rows are `(seq, clock, value)`; output rows are `(key, armed_seq, alert_us)`.
+    Rows end with `(seq, clock, rise, fall)`, each row already compared with the previous value; output rows are
+    `(key, armed_seq, alert_us)`. A rise arms a timer if none is armed, a fall disarms it, an equal value does
+    nothing, and a firing timer alerts and disarms.
     """
 
-    def __init__(self, duration_us: int, first_arms: bool):
+    def __init__(self, duration_us: int):
         self.duration_us = duration_us
-        self.first_arms = first_arms
 
     def process(self, key, row, state, emit):
-        seq, now, v = row[0], row[1], row[2]
-        last = state.value
-        if last is None:
-            if not self.first_arms:
-                state.value = v
-                return
-            last = SMALLEST_POSITIVE_DOUBLE
+        seq, now, rise, fall = row[-4], row[-3], row[-2], row[-1]
         armed = state.entries.get("armed")
-        if v > last and armed is None:
+        if rise and armed is None:
             at = now + self.duration_us
             state.entries["armed"] = (at, seq)
             state.register_timer(at)
-        elif v < last and armed is not None:
+        elif fall and armed is not None:
             state.delete_timer(armed[0])
             state.entries["armed"] = None
-        state.value = v
 
     def on_timer(self, key, at, state, emit):
         armed = state.entries.get("armed")

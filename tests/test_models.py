@@ -86,6 +86,14 @@ def test_rising_alerts_match_model(spark, data_root, folder_name):
     assert got == rising_model(rows, 1_000_000, False)
 
 
+def test_rising_alerts_match_model_with_hot_keys_split(spark, small_dir, tiny_chunks):
+    rows = _readings(small_dir)
+    got = _collect(sensors.rising_temperature_alerts(spark, small_dir), "sensor_id", "armed_seq", "alert_ts")
+    assert got == rising_model(rows, 10_000_000, True)
+    got = _collect(sensors.rising_from_baseline_alerts(spark, small_dir), "sensor_id", "armed_seq", "alert_ts")
+    assert got == rising_model(rows, 1_000_000, False)
+
+
 @pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
 def test_periodic_total_matches_model(spark, data_root, folder_name):
     folder = f"{data_root}/{folder_name}"
