@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 MICROS_PER_DAY = 86_400_000_000
 
-# Java-regex white space at either end of a string: blanks, tabs, line breaks, form feeds.
-_EDGE_BLANKS = r"^\s+|\s+$"
+# White space trimmed from both ends of a field: blank, tab, line feed, vertical tab, form feed, carriage return.
+_BLANKS = " \t\n\x0b\f\r"
 # Whole epoch seconds: one to ten decimal digits.
 _EPOCH_SECONDS = r"^[0-9]{1,10}$"
 # A finite decimal number: optional sign, digits with an optional fraction, no exponent, no NaN or Infinity.
@@ -23,8 +23,8 @@ def col_of(c: str | Column) -> Column:
 
 
 def strip_blanks(c: str | Column) -> Column:
-    """Remove white space (not only U+0020) from both ends."""
-    return F.regexp_replace(col_of(c), _EDGE_BLANKS, "")
+    """Remove white space (not only U+0020) from both ends, without a regular expression per row."""
+    return F.btrim(col_of(c), F.lit(_BLANKS))
 
 
 def normalized(c: str | Column) -> Column:

@@ -41,13 +41,14 @@ def _rising(readings: DataFrame, key: str, value: str, duration_ms: int, first_a
     def compute(d: DataFrame, w) -> DataFrame:
         return d.withColumn("_last", F.lag(value).over(w))
 
-    rows = ordering.with_neighbors(rows, [key], ["seq"], compute, ["_last"], 1, "seq")
+    ko = ordering.KeyedOrder(rows, [key], ["seq"])
+    rows = ko.neighbors(compute, ["_last"], 1, "seq", finish=False)
     # The first reading compares with the smallest positive double when it may arm, and is a baseline otherwise.
     first = F.lit(fold.SMALLEST_POSITIVE_DOUBLE) if first_arms else F.lit(None).cast("double")
     last = F.coalesce(F.col("_last"), first)
-    rows = rows.select(key, "seq", "arrival_ts", F.coalesce(F.col(value) > last, F.lit(False)).alias("_rise"),
-                       F.coalesce(F.col(value) < last, F.lit(False)).alias("_fall"))
-    rows = ordering.running(rows, [key], ["seq"], [("_seg", "sum", F.col("_fall").cast("long"))], exclusive=True)
+    rows = (rows.withColumn("_rise", F.coalesce(F.col(value) > last, F.lit(False)))
+            .withColumn("_fall", F.coalesce(F.col(value) < last, F.lit(False))))
+    rows = ko.reuse(rows).running([("_seg", "sum", F.col("_fall").cast("long"))], exclusive=True)
     rows = rows.select(key, F.coalesce(F.col("_seg"), F.lit(0)).alias("_seg"), "seq", "arrival_ts", "_rise",
                        "_fall")
     schema = T.StructType([T.StructField(key, T.StringType()), T.StructField("armed_seq", T.LongType()),

@@ -172,17 +172,18 @@ class KeyedOrder:
 
     # -- neighbour functions ----------------------------------------------------------------------------------
     def neighbors(self, compute: Callable[[DataFrame, Window], DataFrame], outputs: Sequence[str], reach: int,
-                  row_id: str) -> DataFrame:
+                  row_id: str, finish: bool = True) -> DataFrame:
         """Apply `compute(df, window)`, which adds `outputs` from frames reaching at most `reach` rows away.
 
         Inside a chunk the window gives the answer. Rows among the first or last `reach` rows of a hot chunk are
         recomputed over a small table of the first and last `2 * reach` rows of every hot chunk, ordered per key:
-        every row within `reach` of a replaced row is in that table. `row_id` identifies rows.
+        every row within `reach` of a replaced row is in that table. `row_id` identifies rows. With
+        `finish=False` the chunk columns stay, so `reuse` can run more aggregates on the same chunking.
         """
         w = self.window()
         main = compute(self.df, w)
         if self.hot is None:
-            return self._finish(main)
+            return self._finish(main) if finish else main
         wpart = Window.partitionBy(*self.keys, CHUNK)
         flagged = (main.withColumn("_rn", F.row_number().over(w))
                    .withColumn("_cnt", F.count(F.lit(1)).over(wpart)))
@@ -199,7 +200,7 @@ class KeyedOrder:
         for o in outputs:
             out = out.withColumn(o, F.when(F.col("_fix_id").isNotNull(), F.col(f"_fix_{o}")).otherwise(F.col(o)))
         out = out.drop("_fix_id", *[f"_fix_{o}" for o in outputs])
-        return self._finish(out)
+        return self._finish(out) if finish else out
 
 
 def running(df: DataFrame, keys: Sequence[str], order: Sequence[str], specs: Sequence[tuple[str, str, Column]],

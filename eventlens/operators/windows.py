@@ -89,16 +89,18 @@ def global_sessions(df: DataFrame, time_col: str, value: str, gap: str = "5 seco
     t = F.unix_micros(time_col)
     rows = df.select(t.alias("t"), F.col(value).alias("v")).withColumn("b", F.floor(F.col("t") / bucket_us))
     points = rows.groupBy("b", "t").agg(F.sum("v").alias("v"), F.count(F.lit(1)).alias("n"))
-    points = ordering.max_before(points, ["b"], ["t"], F.col("t"), "_prev")
+    ko = ordering.KeyedOrder(points, ["b"], ["t"])
+    points = ko.running([("_prev", "max", F.col("t"))], finish=False, exclusive=True)
     points = points.withColumn("_new", (F.col("_prev").isNull() | ((F.col("t") - F.col("_prev")) > gap_us)).cast("int"))
-    points = ordering.running(points, ["b"], ["t"], [("_local", "sum", F.col("_new"))])
+    points = ko.reuse(points).running([("_local", "sum", F.col("_new"))])
     local = points.groupBy("b", "_local").agg(F.min("t").alias("first_t"), F.max("t").alias("last_t"),
                                              F.sum("v").alias("v_sum"), F.sum("n").alias("n"))
     # Last time before each local session across all earlier sessions: a global running max over a small table.
-    local = ordering.max_before(local, [], ["first_t"], F.col("last_t"), "prev_last")
+    lo = ordering.KeyedOrder(local, [], ["first_t"])
+    local = lo.running([("prev_last", "max", F.col("last_t"))], finish=False, exclusive=True)
     local = local.withColumn("starts", (F.col("prev_last").isNull()
                                         | ((F.col("first_t") - F.col("prev_last")) > gap_us)).cast("int"))
-    local = ordering.running(local, [], ["first_t"], [("burst", "sum", F.col("starts"))])
+    local = lo.reuse(local).running([("burst", "sum", F.col("starts"))])
     bursts = local.groupBy("burst").agg(F.min("first_t").alias("s"), F.max("last_t").alias("e"),
                                         F.sum("v_sum").alias("temp_sum"), F.sum("n").alias("readings"))
     return bursts.select(F.timestamp_micros("s").alias("session_start"),
