@@ -72,6 +72,17 @@ def item_views(behavior: DataFrame, size: str = HOUR) -> DataFrame:
     return pv.groupBy("item_id", "window_start", "window_end").agg(F.count(F.lit(1)).alias("views"))
 
 
+def category_views(behavior: DataFrame, size: str = HOUR) -> DataFrame:
+    """Page views and distinct non-null visitors per item category and window.
+
+    Replayed copies count once. Partial counts per task absorb a hot category; the distinct visitors are
+    counted through a shuffle on (category, window, user), which a hot category spreads over its users.
+    """
+    pv = _hour(page_views(behavior, "user_id", "category_id").where(F.col("category_id").isNotNull()), size)
+    return pv.groupBy("category_id", "window_start", "window_end").agg(
+        F.count(F.lit(1)).alias("views"), F.count_distinct("user_id").alias("visitors"))
+
+
 def top_items(counts: DataFrame, n: int = 3) -> DataFrame:
     """The `n` most viewed items per window, ties to the smaller item id, ranked 1..n without gaps."""
     w = Window.partitionBy("window_start").orderBy(F.col("views").desc(), F.col("item_id").asc())

@@ -38,6 +38,14 @@ def tumbling_sum(df: DataFrame, key: str, value: str, size: str = "5 seconds", t
     return window_agg(df, [key], time_col, size, [F.sum(value).alias("temp_sum")])
 
 
+def window_summary(df: DataFrame, key: str, value: str, size: str = "1 hour", time_col: str = "ts") -> DataFrame:
+    """Count, lowest, highest and mean of the non-null `value` per key and tumbling window."""
+    rows = df.where(F.col(value).isNotNull())
+    return window_agg(rows, [key], time_col, size, [
+        F.count(value).alias("readings"), F.min(value).alias("min_temp"), F.max(value).alias("max_temp"),
+        F.avg(value).alias("avg_temp")])
+
+
 def session_count(df: DataFrame, key: str, gap: str = "500 milliseconds", time_col: str = "ts") -> DataFrame:
     """Rows per session of a key; rows at most `gap` apart share a session, which ends `gap` after its last row.
 

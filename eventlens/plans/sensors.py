@@ -547,6 +547,19 @@ FROM sensor_readings GROUP BY 1, 2
 """
 
 
+def sensor_hourly_summary(spark: SparkSession, tables: str) -> DataFrame:
+    """Per sensor and event-time hour: reading count and lowest, highest and mean temperature."""
+    return windows.window_summary(_readings(spark, tables), "sensor_id", "temperature", "1 hour")
+
+
+SENSOR_HOURLY_SUMMARY_SQL = f"""
+SELECT sensor_id, {_start_sql('ts', 3_600_000_000)} AS window_start,
+       {_start_sql('ts', 3_600_000_000)} + INTERVAL 1 HOUR AS window_end, count(temperature) AS readings,
+       min(temperature) AS min_temp, max(temperature) AS max_temp, avg(temperature) AS avg_temp
+FROM sensor_readings WHERE temperature IS NOT NULL GROUP BY 1, 2
+"""
+
+
 def sensor_arrival_tumbling_avg(spark: SparkSession, tables: str) -> DataFrame:
     """Mean temperature per sensor in 5 s tumbling arrival-time windows."""
     return windows.arrival_tumbling_avg(_readings(spark, tables), "sensor_id", "temperature", "5 seconds")

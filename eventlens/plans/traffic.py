@@ -101,6 +101,21 @@ FROM pv WHERE item_id IS NOT NULL GROUP BY 1, 2
 """
 
 
+def category_views_hourly(spark: SparkSession, tables: str) -> DataFrame:
+    """Page views and distinct visitors per item category and event-time hour."""
+    return traffic.category_views(read_table(spark, tables, "user_behavior"))
+
+
+CATEGORY_VIEWS_HOURLY_SQL = f"""
+WITH pv AS (
+  SELECT DISTINCT seq, user_id, category_id, ts, {_HOUR} AS window_start
+  FROM user_behavior WHERE {_NORM} = 'pv' AND ts IS NOT NULL)
+SELECT category_id, window_start, window_start + INTERVAL 1 HOUR AS window_end, count(*) AS views,
+       count(DISTINCT user_id) AS visitors
+FROM pv WHERE category_id IS NOT NULL GROUP BY 1, 2
+"""
+
+
 def hourly_traffic_report(spark: SparkSession, tables: str) -> DataFrame:
     """Per hour: page views, distinct visitors, and the most viewed item with its views."""
     return traffic.traffic_report(read_table(spark, tables, "user_behavior"))

@@ -42,6 +42,7 @@ CASES = [
     (plans.sensor_sliding_count, plans.SENSOR_SLIDING_COUNT_SQL),
     (plans.sensor_session_count, plans.SENSOR_SESSION_COUNT_SQL),
     (plans.sensor_tumbling_sum, plans.SENSOR_TUMBLING_SUM_SQL),
+    (plans.sensor_hourly_summary, plans.SENSOR_HOURLY_SUMMARY_SQL),
     (plans.sensor_arrival_tumbling_avg, plans.SENSOR_ARRIVAL_TUMBLING_AVG_SQL),
     (plans.sensor_arrival_tumbling_range, plans.SENSOR_ARRIVAL_TUMBLING_RANGE_SQL),
     (plans.sensor_arrival_global_sum, plans.SENSOR_ARRIVAL_GLOBAL_SUM_SQL),

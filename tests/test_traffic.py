@@ -16,6 +16,7 @@ CASES = [
     (plans.hourly_traffic_report, plans.HOURLY_TRAFFIC_REPORT_SQL),
     (plans.late_behavior_report, plans.LATE_BEHAVIOR_REPORT_SQL),
     (plans.behavior_clean_load, plans.BEHAVIOR_CLEAN_LOAD_SQL),
+    (plans.category_views_hourly, plans.CATEGORY_VIEWS_HOURLY_SQL),
     (plans.behavior_quarantine, plans.BEHAVIOR_QUARANTINE_SQL),
 ]
 
