@@ -24,9 +24,10 @@ def page_views(behavior: DataFrame, *columns: str) -> DataFrame:
     return pv.dropDuplicates(["seq"])
 
 
-def _hour(df: DataFrame, size: str = HOUR) -> DataFrame:
-    w = F.window("ts", size)
-    return df.withColumn("window_start", w.start).withColumn("window_end", w.end)
+def _hour(df: DataFrame, size: str = HOUR, slide: str | None = None) -> DataFrame:
+    w = F.window("ts", size, slide) if slide else F.window("ts", size)
+    return df.withColumn("_w", w).withColumn("window_start", F.col("_w.start")).withColumn(
+        "window_end", F.col("_w.end")).drop("_w")
 
 
 def page_views_per_window(behavior: DataFrame, size: str = HOUR) -> DataFrame:
@@ -65,9 +66,9 @@ def daily_visitors_from_sketches(hourly_sketches: DataFrame) -> DataFrame:
     return per_day.select("day", F.hll_sketch_estimate("sketch").cast("double").alias("visitors_estimate"))
 
 
-def item_views(behavior: DataFrame, size: str = HOUR) -> DataFrame:
-    """Page views per item and window: `(item_id, window_start, window_end, views)`."""
-    pv = _hour(page_views(behavior, "item_id").where(F.col("item_id").isNotNull()), size)
+def item_views(behavior: DataFrame, size: str = HOUR, slide: str | None = None) -> DataFrame:
+    """Page views per item and tumbling (or sliding) window: `(item_id, window_start, window_end, views)`."""
+    pv = _hour(page_views(behavior, "item_id").where(F.col("item_id").isNotNull()), size, slide)
     # Partial aggregation before the shuffle absorbs a hot item: each task sends one count per (window, item).
     return pv.groupBy("item_id", "window_start", "window_end").agg(F.count(F.lit(1)).alias("views"))
 
@@ -91,9 +92,24 @@ def top_items(counts: DataFrame, n: int = 3) -> DataFrame:
     return ranked.select("window_start", "window_end", F.col("rank").cast("int"), "item_id", "views")
 
 
-def hot_items(behavior: DataFrame, size: str = HOUR, n: int = 3) -> DataFrame:
-    """Top `n` items by page views per tumbling event-time window."""
-    return top_items(item_views(behavior, size), n)
+def hot_items(behavior: DataFrame, size: str = HOUR, n: int = 3, slide: str | None = None) -> DataFrame:
+    """Top `n` items by page views per tumbling (or, with `slide`, sliding) event-time window."""
+    return top_items(item_views(behavior, size, slide), n)
+
+
+def buy_conversion(behavior: DataFrame) -> DataFrame:
+    """Per UTC day: users with a page view, those of them who also bought that day, and the share.
+
+    Flags per (day, user) combine on the map side, so a very active user sends one partial row per task.
+    """
+    b = normalized("behavior")
+    rows = behavior.where(F.col("ts").isNotNull() & F.col("user_id").isNotNull() & b.isin("pv", "buy"))
+    per_user = rows.groupBy(utc_date("ts").alias("day"), "user_id").agg(
+        F.max((b == "pv").cast("int")).alias("_pv"), F.max((b == "buy").cast("int")).alias("_buy"))
+    per_day = per_user.where(F.col("_pv") == 1).groupBy("day").agg(
+        F.count(F.lit(1)).alias("viewers"), F.sum("_buy").alias("buyers"))
+    return per_day.select("day", "viewers", F.col("buyers").cast("long").alias("buyers"),
+                          (F.col("buyers") / F.col("viewers")).alias("conversion"))
 
 
 def traffic_report(behavior: DataFrame, size: str = HOUR) -> DataFrame:

@@ -51,6 +51,38 @@ FROM ranked WHERE rank <= 3
 """
 
 
+def hot_items_sliding(spark: SparkSession, tables: str) -> DataFrame:
+    """The three most viewed items of every one-hour event-time window, a new window every five minutes."""
+    return traffic.hot_items(read_table(spark, tables, "user_behavior"), slide="5 minutes")
+
+
+HOT_ITEMS_SLIDING_SQL = f"""
+WITH pv AS (SELECT DISTINCT seq, item_id, ts FROM user_behavior
+            WHERE {_NORM} = 'pv' AND ts IS NOT NULL AND item_id IS NOT NULL),
+w AS (SELECT item_id, to_timestamp(((epoch_us(ts) // 300000000) - j) * 300) AS window_start
+      FROM pv, range(0, 12) AS r(j)),
+counts AS (SELECT window_start, item_id, count(*) AS views FROM w GROUP BY 1, 2),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY window_start ORDER BY views DESC, item_id) AS rank FROM counts)
+SELECT window_start, window_start + INTERVAL 1 HOUR AS window_end, CAST(rank AS INTEGER) AS rank, item_id, views
+FROM ranked WHERE rank <= 3
+"""
+
+
+def buy_conversion_daily(spark: SparkSession, tables: str) -> DataFrame:
+    """Per UTC day, the users with a page view, those of them who also bought, and the share."""
+    return traffic.buy_conversion(read_table(spark, tables, "user_behavior"))
+
+
+BUY_CONVERSION_DAILY_SQL = f"""
+WITH u AS (
+  SELECT DATE '1970-01-01' + CAST(epoch_us(ts) // 86400000000 AS INTEGER) AS day, user_id,
+         max(CASE WHEN {_NORM} = 'pv' THEN 1 ELSE 0 END) AS pv, max(CASE WHEN {_NORM} = 'buy' THEN 1 ELSE 0 END) AS buy
+  FROM user_behavior WHERE ts IS NOT NULL AND user_id IS NOT NULL AND {_NORM} IN ('pv', 'buy') GROUP BY 1, 2)
+SELECT day, count(*) AS viewers, CAST(sum(buy) AS BIGINT) AS buyers, sum(buy) / count(*) AS conversion
+FROM u WHERE pv = 1 GROUP BY 1
+"""
+
+
 def page_views_hourly(spark: SparkSession, tables: str) -> DataFrame:
     """Page views per event-time hour."""
     return traffic.page_views_per_window(read_table(spark, tables, "user_behavior"))

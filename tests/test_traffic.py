@@ -17,6 +17,8 @@ CASES = [
     (plans.late_behavior_report, plans.LATE_BEHAVIOR_REPORT_SQL),
     (plans.behavior_clean_load, plans.BEHAVIOR_CLEAN_LOAD_SQL),
     (plans.category_views_hourly, plans.CATEGORY_VIEWS_HOURLY_SQL),
+    (plans.hot_items_sliding, plans.HOT_ITEMS_SLIDING_SQL),
+    (plans.buy_conversion_daily, plans.BUY_CONVERSION_DAILY_SQL),
     (plans.behavior_quarantine, plans.BEHAVIOR_QUARANTINE_SQL),
 ]
 
