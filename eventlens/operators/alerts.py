@@ -27,6 +27,25 @@ def jump_alerts(readings: DataFrame, key: str = "sensor_id", value: str = "tempe
     return r.where(hit).select(order, key, "prev_temp", F.col(value).alias("temp"), "ts")
 
 
+def silences(readings: DataFrame, key: str = "sensor_id", clock: str = "arrival_ts",
+             silence_ms: int = 10_000) -> DataFrame:
+    """Stretches of `clock` longer than `silence_ms` in which a key sent nothing, between two of its readings.
+
+    The previous reading comes from a chunked `lag` in `(clock, seq)` order, so a busy key is spread over many
+    tasks. Output: `key, silent_from, silent_until, silence_ms` (whole milliseconds).
+    """
+    rows = readings.where(F.col(clock).isNotNull()).select("seq", key, clock)
+
+    def compute(d: DataFrame, w) -> DataFrame:
+        return d.withColumn("_prev", F.lag(clock).over(w))
+
+    r = ordering.with_neighbors(rows, [key], [clock, "seq"], compute, ["_prev"], 1, "seq")
+    gap_us = F.unix_micros(clock) - F.unix_micros("_prev")
+    whole_ms = F.floor(gap_us / 1000).cast("long")
+    return r.where(gap_us > silence_ms * 1000).select(key, F.col("_prev").alias("silent_from"),
+                                                      F.col(clock).alias("silent_until"), whole_ms.alias("silence_ms"))
+
+
 def _rising(readings: DataFrame, key: str, value: str, duration_ms: int, first_arms: bool) -> DataFrame:
     """Rising alerts per key, run independently on the stretches of rows between falls.
 

@@ -50,6 +50,21 @@ SELECT seq, sensor_id, prev_temp, temperature AS temp FROM r WHERE abs(temperatu
 """
 
 
+def sensor_silence_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Stretches of more than 10 s of arrival time in which a sensor sent no reading, for spotting dead sensors."""
+    return alerts.silences(_readings(spark, tables), silence_ms=10_000)
+
+
+SENSOR_SILENCE_REPORT_SQL = """
+WITH r AS (SELECT sensor_id, arrival_ts,
+                  lag(arrival_ts) OVER (PARTITION BY sensor_id ORDER BY arrival_ts, seq) AS prev
+           FROM sensor_readings WHERE arrival_ts IS NOT NULL)
+SELECT sensor_id, prev AS silent_from, arrival_ts AS silent_until,
+       (epoch_us(arrival_ts) - epoch_us(prev)) // 1000 AS silence_ms
+FROM r WHERE epoch_us(arrival_ts) - epoch_us(prev) > 10000000
+"""
+
+
 def rising_temperature_alerts(spark: SparkSession, tables: str) -> DataFrame:
     """Alert when a sensor keeps rising for 10 s of arrival time without a fall."""
     return alerts.rising_alerts(_readings(spark, tables), duration_ms=10_000)

@@ -13,6 +13,7 @@ CASES = [
     (plans.arrival_followups, plans.ARRIVAL_FOLLOWUPS_SQL),
     (plans.fire_alerts, plans.FIRE_ALERTS_SQL),
     (plans.sensor_alert_feed, plans.SENSOR_ALERT_FEED_SQL),
+    (plans.sensor_silence_report, plans.SENSOR_SILENCE_REPORT_SQL),
     (plans.watermark_audit, plans.WATERMARK_AUDIT_SQL),
     (plans.late_row_routing, plans.LATE_ROW_ROUTING_SQL),
     (plans.merged_watermark_audit, plans.MERGED_WATERMARK_AUDIT_SQL),
