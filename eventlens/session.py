@@ -27,20 +27,21 @@ def build_session(master: str = "local[*]", app_name: str = "eventlens", shuffle
                   checkpoint_dir: str | None = None, extra: dict | None = None) -> SparkSession:
     """Create or fetch a session with the recommended settings.
 
-    On a cluster, leave `master` to the launcher and give `spark.checkpoint.dir` a shared folder; here it is only
-    set when the caller passes one.
+    On a cluster, leave `master` to the launcher and give `spark.checkpoint.dir` a shared folder; `checkpoint_dir`
+    is only used when the launch configuration names none, as in tests.
     """
     builder = SparkSession.builder.master(master).appName(app_name)
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-    if checkpoint_dir:
-        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
-    if checkpoint_dir and not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(checkpoint_dir)
+    # A checkpoint folder named by the launch configuration (the cluster's shared folder) always wins.
+    sc = spark.sparkContext
+    launched = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if checkpoint_dir and not launched:
+        sc.setCheckpointDir(checkpoint_dir)
     return spark
 
 
