@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.llm.shared import mixed, shingle_hashes, shingle_sets, slices, text_bytes, written
+from eventlens.llm.shared import by_shuffle, mixed, shingle_hashes, shingle_sets, slices, text_bytes, written
 
 MINHASHES = 16
 # Items are held in memory by blocks of about this much text; each block is one pass over the documents.
@@ -100,4 +100,4 @@ def contained_items(docs: DataFrame, items: DataFrame, percent: int = 80) -> Dat
 def drop_contaminated(docs: DataFrame, items: DataFrame, percent: int = 80) -> DataFrame:
     """The rows of `docs` that hold no benchmark item."""
     hits = written(contained_items(docs, items, percent).select(F.col("doc_id").alias("_hit")).distinct(), "contaminated")
-    return docs.join(hits, docs["doc_id"] == hits["_hit"], "left_anti")
+    return docs.join(by_shuffle(hits), docs["doc_id"] == hits["_hit"], "left_anti")

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.llm.components import components
-from eventlens.llm.shared import mixed, shingle_hashes, shingle_sets, slices, text_bytes, written
+from eventlens.llm.shared import by_shuffle, mixed, shingle_hashes, shingle_sets, slices, text_bytes, written
 
 BANDS = 8        # small bands in each of the two collections; BANDS * BANDS tables
 BAND_HASHES = 2  # minhashes in a small band
@@ -168,7 +168,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85, id_column: str = "doc_id
 
     sizes = signed.join(family, "id").groupBy("family").agg(F.sum("n_shingles").alias("n"))
     blocks = sizes.select("family", F.ceil(F.col("n") / BLOCK_SHINGLES).cast("int").alias("blocks"))
-    texts = docs.select(F.col(id_column).cast("long").alias("id"), text).join(family, "id").select("id", "family", text)
+    texts = docs.select(F.col(id_column).cast("long").alias("id"), text).join(by_shuffle(family), "id").select("id", "family", text)
     sets = texts.mapInArrow(_sets, "id long, family long, shingles binary").join(blocks, "family")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     pairs = (sets.withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")).withColumn("other", other)
@@ -185,4 +185,4 @@ def near_duplicates(docs: DataFrame, percent: int = 85, id_column: str = "doc_id
 def keep_one_of_each(docs: DataFrame, percent: int = 80) -> DataFrame:
     """The rows of `docs` without near-duplicates: of each group the document with the least doc_id stays."""
     gone = written(near_duplicates(docs, percent).where("not kept").select(F.col("doc_id").alias("_gone")).distinct(), "near-duplicates")
-    return docs.join(gone, docs["doc_id"] == gone["_gone"], "left_anti")
+    return docs.join(by_shuffle(gone), docs["doc_id"] == gone["_gone"], "left_anti")

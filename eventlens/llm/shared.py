@@ -30,6 +30,11 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def by_shuffle(ids: DataFrame) -> DataFrame:
+    """Join `ids` with documents by a shuffle at every size: such a list grows with the corpus, so it is never broadcast."""
+    return ids.hint("merge")
+
+
 def read_documents(spark: SparkSession, folder: str, table: str = "documents") -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{table}.parquet")
 

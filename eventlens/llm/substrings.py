@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventlens.llm.shared import mixed, slices, text_bytes, written
+from eventlens.llm.shared import by_shuffle, slices, text_bytes, written
 
 LENGTH = 100
 ANCHOR = 32
@@ -181,7 +181,7 @@ def repeats(docs: DataFrame) -> DataFrame:
     lists = compared.where("first").groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "different", "start", "n_starts")).alias("places"))
     raw = F.col("text").cast("binary")
     cut = F.substring(raw, F.col("x.start") + 1, F.col("x.n_starts") + LENGTH - 1)
-    passages = texts.join(lists, "doc_id").select("doc_id", "text", F.explode("places").alias("x")).select(
+    passages = texts.join(by_shuffle(lists), "doc_id").select("doc_id", "text", F.explode("places").alias("x")).select(
         "doc_id", F.col("x.*"), cut.alias("bytes"), F.ceil(F.col("x.different") / BLOCK_PASSAGES).cast("int").alias("blocks"))
     block = F.pmod(F.xxhash64("doc_id", "start"), F.col("blocks")).cast("int")
     pairs = passages.withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
@@ -219,4 +219,4 @@ def without_repeats(docs: DataFrame, keep_text: bool = True) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
 
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    return texts.join(spans, "doc_id", "left").mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
+    return texts.join(by_shuffle(spans), "doc_id", "left").mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
