@@ -7,6 +7,7 @@ its neighbours. Each distinct word is encoded once by the tokenizers library and
 from __future__ import annotations
 
 import os
+from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -14,8 +15,13 @@ import pyarrow.compute as pc
 
 from eventlens.llm.shared import slices
 
+# The word list is dropped when it has outgrown either.
 REMEMBERED_WORDS = 400_000
-LONGEST_REMEMBERED = 64
+REMEMBERED_CHARS = 16_000_000
+ENCODED_BYTES = 4 << 20  # text encoded at once
+
+# Every character but the space that a tokenizer may take for white space; a superset does no harm.
+_BREAK = r"[\x09-\x0d\x1c-\x1f\x{85}\x{a0}\x{1680}\x{180e}\x{2000}-\x{200b}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{feff}]"
 
 _encoders: dict[tuple[int, bool], "WordEncoder"] = {}  # kept while a Python worker lives
 
@@ -30,6 +36,7 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.spaces_count = spaces_count
         self.known: dict[str, bytes] = {}
+        self.held = 0  # characters of the known words
 
     @classmethod
     def of(cls, tokenizer_json: str, spaces_count: bool) -> "WordEncoder":
@@ -39,14 +46,17 @@ class WordEncoder:
         return _encoders[key]
 
     def _ids(self, words: list[str]) -> list[bytes]:
-        known = self.known
-        new = [w for w in words if w not in known]
-        fresh = {w: np.array(e.ids, "<u4").tobytes() for w, e in
-                 zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False))} if new else {}
-        out = [known[w] if w in known else fresh[w] for w in words]
-        if len(known) + len(fresh) > REMEMBERED_WORDS:
-            known.clear()
-        known.update((w, ids) for w, ids in fresh.items() if len(w) <= LONGEST_REMEMBERED)
+        out = [*map(self.known.get, words)]
+        missing = [i for i, ids in enumerate(out) if ids is None]
+        if missing:
+            new = [words[i] for i in missing]
+            fresh = [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
+            for i, ids in zip(missing, fresh):
+                out[i] = ids
+            self.held += sum(map(len, new))
+            if len(self.known) > REMEMBERED_WORDS or self.held > REMEMBERED_CHARS:
+                self.known, self.held = {}, 0
+            self.known.update(zip(new, fresh))
         return out
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
@@ -64,16 +74,12 @@ class WordEncoder:
         codes = np.asarray(coded.indices)
         ids = self._ids(distinct)
         sizes = np.fromiter((len(x) // 4 for x in ids), np.int64, len(ids))
-        flat = np.frombuffer(b"".join(ids), "<u4")
-        starts = np.cumsum(sizes) - sizes
-        counts = sizes[codes]
-        bounds = np.concatenate([[0], np.cumsum(counts)])
-        every = flat[np.repeat(starts[codes] - bounds[:-1], counts) + np.arange(bounds[-1])]
+        bounds = np.concatenate([[0], np.cumsum(sizes[codes])])
+        every = np.frombuffer(b"".join([ids[c] for c in codes.tolist()]), "<u4")
         of = bounds[np.append(first, len(words))]
         parts = [every[of[i]: of[i + 1]] for i in range(len(texts))]
         if self.spaces_count:  # runs of white space are cut as a whole, so such texts are encoded in one go
-            odd = np.array([w[:1] != " " and (not w or w[0].isspace() or w[-1].isspace()) or
-                            w[:1] == " " and (len(w) == 1 or w[1].isspace() or w[-1].isspace()) for w in distinct], bool)
+            odd = np.asarray(pc.match_substring_regex(coded.dictionary, f"^ ?($|{_BREAK})|{_BREAK}$"))
             for i in np.unique(np.searchsorted(first, np.flatnonzero(odd[codes]), "right") - 1):
                 parts[i] = np.array(self.tokenizer.encode(texts[int(i)].as_py(), add_special_tokens=False).ids, "<u4")
         end = np.array([end_id], "<u4")
@@ -83,7 +89,7 @@ class WordEncoder:
 
 def encoded(encoder: WordEncoder, texts: pa.Array, end_id: int):
     """(row number, ids with the end id) of every text, a slice of the column at a time."""
-    for a, b in slices(texts):
+    for a, b in slices(texts, ENCODED_BYTES):
         ids, of = encoder.encode(texts.slice(a, b - a), end_id)
         for i in range(b - a):
             yield a + i, ids[of[i]: of[i + 1]]
