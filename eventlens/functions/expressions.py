@@ -88,6 +88,14 @@ def parse_sensor_line(line: str | Column) -> Column:
 
 
 def double_text(c: str | Column) -> Column:
-    """Shortest decimal text that reads back to the same double, always with a decimal point (66 -> '66.0')."""
+    """Shortest decimal text that reads back to the same double, with a decimal point and no exponent (66 -> '66.0')."""
     s = col_of(c).cast("string")
-    return F.when(s.rlike(r"^-?[0-9]+$"), F.concat(s, F.lit(".0"))).otherwise(s)
+    sign = F.when(s.startswith("-"), F.lit("-")).otherwise(F.lit(""))
+    digits = F.rtrim(F.regexp_replace(F.substring_index(s, "E", 1), "[-.]", ""), F.lit("0"))
+    power = F.substring_index(s, "E", -1).cast("int")
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits)
+    whole = F.rpad(digits, F.greatest(power + 1, F.length(digits)), F.lit("0"))
+    rest = F.substr(whole, power + 2)
+    large = F.concat(F.substr(whole, F.lit(1), power + 1), F.lit("."), F.when(rest == "", F.lit("0")).otherwise(rest))
+    return F.when(s.contains("E"), F.concat(sign, F.when(power < 0, small).otherwise(large))).when(
+        s.rlike(r"^-?[0-9]+$"), F.concat(s, F.lit(".0"))).otherwise(s)

@@ -29,7 +29,9 @@ def jump_alerts(readings: DataFrame, key: str = "sensor_id", value: str = "tempe
 
 def silences(readings: DataFrame, key: str = "sensor_id", clock: str = "arrival_ts",
              silence_ms: int = 10_000) -> DataFrame:
-    """Stretches of `clock` longer than `silence_ms` in which a key sent nothing, between two of its readings.
+    """Stretches of `clock` longer than `silence_ms` in which a key sent nothing.
+
+    They lie between two of its readings, or between its last one and the latest reading of the whole feed.
 
     The previous reading comes from a chunked `lag` in `(clock, seq)` order, so a busy key is spread over many
     tasks. Output: `key, silent_from, silent_until, silence_ms` (whole milliseconds).
@@ -40,6 +42,9 @@ def silences(readings: DataFrame, key: str = "sensor_id", clock: str = "arrival_
         return d.withColumn("_prev", F.lag(clock).over(w))
 
     r = ordering.with_neighbors(rows, [key], [clock, "seq"], compute, ["_prev"], 1, "seq")
+    latest = rows.agg(F.max(clock).alias("_now"))
+    last = rows.groupBy(key).agg(F.max(clock).alias("_prev")).crossJoin(F.broadcast(latest))  # one row
+    r = r.select(key, "_prev", clock).union(last.select(key, "_prev", "_now"))
     gap_us = F.unix_micros(clock) - F.unix_micros("_prev")
     whole_ms = F.floor(gap_us / 1000).cast("long")
     return r.where(gap_us > silence_ms * 1000).select(key, F.col("_prev").alias("silent_from"),

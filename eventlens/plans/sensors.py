@@ -61,7 +61,9 @@ WITH r AS (SELECT sensor_id, arrival_ts,
            FROM sensor_readings WHERE arrival_ts IS NOT NULL)
 SELECT sensor_id, prev AS silent_from, arrival_ts AS silent_until,
        (epoch_us(arrival_ts) - epoch_us(prev)) // 1000 AS silence_ms
-FROM r WHERE epoch_us(arrival_ts) - epoch_us(prev) > 10000000
+FROM (SELECT * FROM r
+      UNION ALL SELECT sensor_id, (SELECT max(arrival_ts) FROM r), max(arrival_ts) FROM r GROUP BY sensor_id)
+WHERE epoch_us(arrival_ts) - epoch_us(prev) > 10000000
 """
 
 

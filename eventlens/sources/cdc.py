@@ -20,19 +20,19 @@ ENVELOPE = T.StructType([
     T.StructField("ts_ms", T.LongType()),
 ])
 OPS = ("r", "c", "u", "d")
-_CORRUPT = "_corrupt"
 
 
 def _parsed(envelopes: DataFrame) -> DataFrame:
     once = envelopes.dropDuplicates(["log_offset"]).where(F.col("payload").isNotNull())
-    # PERMISSIVE parsing keeps text that is not one JSON object (truncated, an array, a scalar) in `_corrupt`.
-    schema = T.StructType([*ENVELOPE.fields, T.StructField(_CORRUPT, T.StringType())])
-    env = F.from_json("payload", schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
+    # The parser stops after the first value of a text. Inside brackets the whole text must parse, as one element.
+    inside = F.concat(F.lit("["), F.col("payload"), F.lit("]"))
+    found = F.from_json(inside, T.ArrayType(ENVELOPE), {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
+    env = F.when(F.size(found) == 1, F.get(found, F.lit(0)))
     return once.select("log_offset", "topic_part", "payload", env.alias("e"))
 
 
 def _is_object() -> F.Column:
-    return F.col("e").isNotNull() & F.col(f"e.{_CORRUPT}").isNull()
+    return F.col("e").isNotNull()
 
 
 def _valid(p: DataFrame) -> F.Column:

@@ -22,10 +22,10 @@ from eventlens.tables import SCHEMAS
 def hourly_counts_stream(behavior: DataFrame, size: str = "1 hour") -> DataFrame:
     """Append-mode page-view counts per (hour, item) from a streaming behaviour log."""
     rows = behavior.where(F.col("ts").isNotNull()).withWatermark("ts", "0 seconds")
-    rows = rows.dropDuplicatesWithinWatermark(["seq"])
     pv = rows.where((normalized("behavior") == "pv") & F.col("item_id").isNotNull())
-    w = F.window("ts", size)
-    return pv.groupBy(w.alias("w"), "item_id").agg(F.count(F.lit(1)).alias("views")).select(
+    # Copies of a view share its hour, so grouping drops them; a late view counts as long as its hour is open.
+    once = pv.groupBy(F.window("ts", size).alias("w"), "item_id", "seq").agg(F.count(F.lit(1)).alias("copies"))
+    return once.groupBy("w", "item_id").agg(F.count(F.lit(1)).alias("views")).select(
         "item_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "views")
 
 

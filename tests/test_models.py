@@ -153,11 +153,11 @@ def test_dictionary_hits_match_model(spark, data_root, folder_name):
 
 def test_dictionary_leftmost_longest(spark):
     # Made-up message and dictionary.
-    m = spark.createDataFrame([(1, "这个价格怎么说")], "seq long, text string").withColumn(
+    m = spark.createDataFrame([(1, "明天下雨记得早睡")], "seq long, text string").withColumn(
         "ts", F.lit("2026-03-02 00:00:00").cast("timestamp"))
-    d = spark.createDataFrame([("性格",), ("开心",), ("价格",), ("价",)], "term string").withColumn(
+    d = spark.createDataFrame([("雪人",), ("高兴",), ("下雨",), ("下",)], "term string").withColumn(
         "added_at", F.lit("2026-03-01 00:00:00").cast("timestamp"))
-    assert [(r["pos"], r["term"]) for r in text.dictionary_hits(m, d).collect()] == [(2, "价格")]
+    assert [(r["pos"], r["term"]) for r in text.dictionary_hits(m, d).collect()] == [(2, "下雨")]
 
 
 def test_repeat_rows_counts(spark, small_dir):

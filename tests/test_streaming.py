@@ -95,3 +95,18 @@ def test_hot_items_stream_ranks_each_closed_hour_once(spark, small_dir, scratch_
     assert same(got, expected)
     run(hot_items.start(spark, source, sink, ck))
     assert same(hot_items.read_rankings(spark, sink), expected)
+
+
+def test_hot_items_stream_counts_late_views_of_open_hours(spark, scratch_dir):
+    source, sink, ck = (os.path.join(scratch_dir, n) for n in ("src", "sink", "ck"))
+    # Made-up views: item 2 gets three late views while its hour is open, one of them twice; item 3 comes
+    # after the ranking of its hour.
+    batches = [[(1, 1, "10:10"), (2, 1, "10:50")], [(3, 2, "10:20"), (4, 2, "10:30"), (5, 2, "10:05"), (5, 2, "10:05")],
+               [(6, 9, "11:30")], [(7, 9, "12:30")], [(8, 3, "10:40"), (9, 9, "13:30")]]
+    for i, batch in enumerate(batches):
+        rows = spark.createDataFrame([(s, 7, item, 1, "pv", f"2026-03-02 {t}:00") for s, item, t in batch],
+                                     "seq long, user_id long, item_id long, category_id long, behavior string, ts string")
+        land(rows.withColumn("ts", F.col("ts").cast("timestamp")), source, "seq", 1, first=i)
+    run(hot_items.start(spark, source, sink, ck))
+    got = hot_items.read_rankings(spark, sink).where("hour(window_start) = 10").select("item_id", "views").collect()
+    assert sorted(map(tuple, got)) == [(1, 2), (2, 3)]
