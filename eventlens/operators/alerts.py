@@ -22,7 +22,7 @@ def jump_alerts(readings: DataFrame, key: str = "sensor_id", value: str = "tempe
     def compute(d: DataFrame, w) -> DataFrame:
         return d.withColumn("prev_temp", F.lag(value).over(w))
 
-    r = ordering.with_neighbors(rows, [key], [order], compute, ["prev_temp"], 1, order)
+    r = ordering.with_neighbors(rows, [key], [order], compute, 1)
     hit = F.abs(F.col(value) - F.col("prev_temp")) >= threshold
     return r.where(hit).select(order, key, "prev_temp", F.col(value).alias("temp"), "ts")
 
@@ -41,7 +41,7 @@ def silences(readings: DataFrame, key: str = "sensor_id", clock: str = "arrival_
     def compute(d: DataFrame, w) -> DataFrame:
         return d.withColumn("_prev", F.lag(clock).over(w))
 
-    r = ordering.with_neighbors(rows, [key], [clock, "seq"], compute, ["_prev"], 1, "seq")
+    r = ordering.with_neighbors(rows, [key], [clock, "seq"], compute, 1)
     latest = rows.agg(F.max(clock).alias("_now"))
     last = rows.groupBy(key).agg(F.max(clock).alias("_prev")).crossJoin(F.broadcast(latest))  # one row
     r = r.select(key, "_prev", clock).union(last.select(key, "_prev", "_now"))
@@ -66,7 +66,7 @@ def _rising(readings: DataFrame, key: str, value: str, duration_ms: int, first_a
         return d.withColumn("_last", F.lag(value).over(w))
 
     ko = ordering.KeyedOrder(rows, [key], ["seq"])
-    rows = ko.neighbors(compute, ["_last"], 1, "seq", finish=False)
+    rows = ko.neighbors(compute, 1, finish=False)
     # The first reading compares with the smallest positive double when it may arm, and is a baseline otherwise.
     first = F.lit(fold.SMALLEST_POSITIVE_DOUBLE) if first_arms else F.lit(None).cast("double")
     last = F.coalesce(F.col("_last"), first)

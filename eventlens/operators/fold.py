@@ -32,9 +32,9 @@ class KeyState:
         self._cancelled: set[int] = set()
 
     def register_timer(self, at: int) -> None:
+        self._cancelled.discard(at)  # a deleted timer can be set again
         if at not in self._timers:
             heapq.heappush(self._timers, at)
-            self._cancelled.discard(at)
 
     def delete_timer(self, at: int) -> None:
         if at in self._timers:

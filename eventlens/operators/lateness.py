@@ -10,10 +10,8 @@ sorts the whole table.
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from eventlens.functions.expressions import add_micros
 from eventlens.operators import ordering
@@ -88,61 +86,20 @@ def allowed_lateness_updates(readings: DataFrame, key: str = "sensor_id", size:
     return first.select(*cols).unionByName(updates.select(*cols))
 
 
-_MERGED_OUT = T.StructType([
-    T.StructField("seq", T.LongType()),
-    T.StructField("source", T.StringType()),
-    T.StructField("merged_us", T.LongType()),
-])
-
-
-def merged_watermark(df: DataFrame, source: str, delay_ms: int = 0, seq: str = "seq", ts: str = "ts",
-                     chunk_rows: int | None = None) -> DataFrame:
+def merged_watermark(df: DataFrame, source: str, delay_ms: int = 0, seq: str = "seq", ts: str = "ts") -> DataFrame:
     """Watermark of a merged feed: the minimum over all sources of each source's own watermark.
 
-    Each source's watermark is its largest `ts` before the row (by `seq`) minus delay and 1 ms. The merged value
-    is null until every source of the table has sent a row. Arrival order is cut into chunks of bounded size;
-    each chunk starts from the per-source maxima of all earlier chunks and is swept in one pandas task.
+    Each source's watermark is its largest `ts` before the row (by `seq`) minus delay and 1 ms. The merged value is
+    null until every source of the table has sent a time. What a source has reached before a row is what its next row
+    finds, or its final maximum if it sends no more; so the minimum runs from the last row back to the current one.
     """
-    spark = df.sparkSession
-    rows = df.select(F.col(seq).alias("seq"), F.col(source).cast("string").alias("source"),
-                     F.unix_micros(ts).alias("t"))
-    ko = ordering.KeyedOrder(rows, [], ["seq"], chunk_rows)
-    chunked = ko.df.select("seq", "source", "t", ordering.CHUNK)
-    n_sources = rows.select("source").distinct().count()
-    # Largest time per (chunk, source), then for each later chunk the largest over all earlier chunks.
-    per = chunked.groupBy(ordering.CHUNK, "source").agg(F.max("t").alias("cmax"))
-    w = Window.partitionBy("source").orderBy(ordering.CHUNK)
-    per = per.withColumn("carry", F.max("cmax").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    per = per.withColumn("next_chunk", F.lead(ordering.CHUNK).over(w))
-    last_chunk = chunked.agg(F.max(ordering.CHUNK)).first()[0]
-    # The carry of a source holds from the chunk after its appearance up to its next appearance; the table has
-    # at most chunks x sources rows.
-    lo = F.col(ordering.CHUNK) + 1
-    hi = F.coalesce(F.col("next_chunk"), F.lit(last_chunk))
-    span = F.when(lo <= hi, F.sequence(lo, hi)).otherwise(F.array().cast("array<bigint>"))
-    carry = per.select("source", "carry", F.explode(span).alias(ordering.CHUNK))
-    both = (chunked.select(ordering.CHUNK, "seq", "source", "t", F.lit(0).alias("is_carry"))
-            .unionByName(carry.select(ordering.CHUNK, F.lit(None).cast("long").alias("seq"), "source",
-                                      F.col("carry").alias("t"), F.lit(1).alias("is_carry"))))
-    delay_us = (delay_ms + 1) * 1000
-
-    def sweep(pdf: pd.DataFrame) -> pd.DataFrame:
-        state: dict[str, int] = {}
-        for src, t in pdf.loc[pdf.is_carry == 1, ["source", "t"]].itertuples(index=False):
-            state[src] = t
-        data = pdf[pdf.is_carry == 0].sort_values("seq")
-        out = []
-        current_min = min(state.values()) if len(state) == n_sources else None
-        for s, src, t in data[["seq", "source", "t"]].itertuples(index=False):
-            out.append(None if current_min is None else current_min - delay_us)
-            old = state.get(src)
-            if old is None or t > old:
-                state[src] = t
-                if len(state) == n_sources and (current_min is None or old is None or old == current_min):
-                    current_min = min(state.values())
-        return pd.DataFrame({"seq": data["seq"].to_numpy(), "source": data["source"].to_numpy(),
-                             "merged_us": pd.array(out, dtype="Int64")})
-
-    res = both.groupBy(ordering.CHUNK).applyInPandas(sweep, _MERGED_OUT)
-    return res.select("seq", F.col("source").alias(source),
-                      F.timestamp_micros("merged_us").alias("merged_watermark"))
+    own = ordering.max_before(df.select(seq, source, ts), [source], [seq], F.col(ts), "_own", spread=df)
+    back = own.withColumn("_back", -F.col(seq))
+    later = ordering.running(back, [], ["_back"], [("_later", "min", F.col("_own"))],
+                             spread=df.select((-F.col(seq)).alias("_back")))
+    ends = df.groupBy(source).agg(F.max(ts).alias("last"), F.min(F.when(F.col(ts).isNotNull(), F.col(seq))).alias("first"))
+    whole = ends.agg(F.min("last").alias("_end"), F.max("first").alias("_started"),
+                     F.bool_and(F.col("first").isNotNull()).alias("_all_send"))
+    reached = F.when(F.col("_all_send") & (F.col(seq) > F.col("_started")), F.least("_later", "_end"))
+    return later.crossJoin(F.broadcast(whole)).select(  # one row
+        seq, source, add_micros(reached, -(delay_ms + 1) * 1000).alias("merged_watermark"))

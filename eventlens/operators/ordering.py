@@ -4,129 +4,80 @@ Many operators here are defined over an order: rows of one key in arrival order
 arrival order. A plain `Window.partitionBy(key).orderBy(seq)` sends every row of a key to one task, and a window with
 no partition sends the whole table to one task. Either breaks when one key holds a third of the rows.
 
-`KeyedOrder` splits every key that holds more than `chunk_rows` rows into contiguous chunks of its order, so that the
-window runs per `(key, chunk)`. Exactness across chunk edges is restored in two ways:
+`KeyedOrder` cuts the order into chunks that hold about equally many rows, at quantiles of the first order column, and
+runs every window per `(key, chunk)`. No group is larger than a chunk, whatever the keys and however uneven the order
+values are. Exactness across chunks is restored in two ways:
 
-* running aggregates (sum, count, max, min, also over structs for arg-max and as-of lookups) get a carry-in: the
-  aggregate of all earlier chunks of the key, computed on a small per-chunk table and broadcast back;
-* neighbour functions (`lag`, `lead`, short row frames) are recomputed for the rows at chunk edges, whose
+* running aggregates (sum, count, max, min, also over structs for arg-max and as-of lookups) start each chunk with one
+  more row that holds the aggregate of the key's earlier chunks;
+* neighbour functions (`lag`, `lead`, short row frames) are computed again for the rows at chunk edges, whose
   neighbours are all among the first and last rows of the nearby chunks.
 
-The per-chunk tables hold one row per hot chunk, at most `rows / chunk_rows` and never more than `MAX_HOT_CHUNKS`
-(the chunk size doubles until the count fits), so broadcasting them is bounded on any input size.
-With no keys, the whole table is one key and is chunked the same way: a global running count or maximum then costs
-one shuffle of the data plus a tiny table.
+Both are unions and shuffles: nothing is broadcast, and only the cut points reach the driver.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 CHUNK = "_chunk"
-_HOT_LO = "_hot_lo"
-_HOT_WIDTH = "_hot_width"
 _CONST_KEY = "_all"
+_CHUNKS_PER_PARTITION = 2
 
-DEFAULT_CHUNK_ROWS = 1_000_000
-# Upper bound on the number of hot chunks, which bounds the broadcast carry tables; larger inputs get larger chunks.
-MAX_HOT_CHUNKS = 200_000
 
+def chunk_count(spark) -> int:
+    """Chunks of an order: the setting `eventlens.order.chunks`, or twice the number of shuffle partitions."""
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get("eventlens.order.chunks", str(_CHUNKS_PER_PARTITION * partitions)))
 
-def chunk_rows_setting(spark) -> int:
-    """Rows per chunk for hot keys; the session setting `eventlens.chunk.rows` overrides the default."""
-    return int(spark.conf.get("eventlens.chunk.rows", str(DEFAULT_CHUNK_ROWS)))
 
-
-def _order_number(c: Column, dtype: T.DataType) -> Column:
-    if isinstance(dtype, T.TimestampType):
-        return F.unix_micros(c)
-    return c.cast("long")
-
-
-def _null_safe_on(left: str, right: str, keys: Sequence[str]) -> Column:
-    """Equality of `keys` between two aliased sides, with null equal to null."""
-    cond = F.lit(True)
-    for k in keys:
-        cond = cond & F.col(f"{left}.{k}").eqNullSafe(F.col(f"{right}.{k}"))
-    return cond
+def _order_number(df: DataFrame, column: str) -> Column:
+    c = F.col(column)
+    return (F.unix_micros(c) if isinstance(df.schema[column].dataType, T.TimestampType) else c).cast("double")
 
 
 class KeyedOrder:
-    """Rows of `df` ordered by `order` within `keys`, with hot keys split into chunks.
+    """Rows of `df` ordered by `order` within `keys`, cut into chunks.
 
     `order` lists the sort columns; the first one (a number or a timestamp) decides the chunk, so rows with equal
-    first order values always share a chunk. `keys` may be empty for one global order.
+    first order values share a chunk. `keys` may be empty for one global order. The cut points are taken from
+    `spread`, a table with the same order column that is cheaper to read than `df`, or else from `df`.
     """
 
-    def __init__(self, df: DataFrame, keys: Sequence[str], order: Sequence[str], chunk_rows: int | None = None):
-        self.spark = df.sparkSession
-        self.chunk_rows = chunk_rows or chunk_rows_setting(self.spark)
+    def __init__(self, df: DataFrame, keys: Sequence[str], order: Sequence[str], chunks: int | None = None,
+                 spread: DataFrame | None = None):
         self.order = list(order)
-        if keys:
-            self.keys = list(keys)
-            base = df
-        else:
-            self.keys = [_CONST_KEY]
-            base = df.withColumn(_CONST_KEY, F.lit(0))
         self.user_keys = list(keys)
+        self.keys = list(keys) or [_CONST_KEY]
         first = self.order[0]
-        onum = _order_number(F.col(first), base.schema[first].dataType)
-        self._onum = onum
-        self.df, self.hot = self._split(base, onum)
-
-    # -- chunk assignment -------------------------------------------------------------------------------------
-    def _split(self, base: DataFrame, onum: Column):
-        stats = (base.groupBy(*self.keys)
-                 .agg(F.count(F.lit(1)).alias("_n"), F.min(onum).alias("_lo"), F.max(onum).alias("_hi"))
-                 .where(F.col("_n") > self.chunk_rows))
-        # Bounded: at most rows / chunk_rows keys can exceed chunk_rows rows.
-        hot_rows = stats.collect()
-        # Keep the chunk table within its bound on any input size: double the chunk size until it fits.
-        chunk = self.chunk_rows
-        while True:
-            hot_rows = [r for r in hot_rows if r["_n"] > chunk]
-            if sum(math.ceil(r["_n"] / chunk) for r in hot_rows) <= MAX_HOT_CHUNKS:
-                break
-            chunk *= 2
-        self.chunk_rows = chunk
-        if not hot_rows:
-            return base.withColumn(CHUNK, F.lit(0).cast("long")), None
-        out = []
-        for r in hot_rows:
-            n_chunks = max(1, math.ceil(r["_n"] / chunk))
-            width = max(1, math.ceil((r["_hi"] - r["_lo"] + 1) / n_chunks))
-            out.append(tuple(r[k] for k in self.keys) + (int(r["_lo"]), int(width)))
-        key_fields = [base.schema[k] for k in self.keys]
-        schema = T.StructType([T.StructField(f.name, f.dataType, True) for f in key_fields] + [
-            T.StructField(_HOT_LO, T.LongType()), T.StructField(_HOT_WIDTH, T.LongType())])
-        hot = self.spark.createDataFrame(out, schema)
-        joined = base.alias("b").join(F.broadcast(hot.alias("h")), _null_safe_on("b", "h", self.keys), "left")
-        cols = [F.col(f"b.{c}") for c in base.columns] + [F.col(f"h.{_HOT_LO}"), F.col(f"h.{_HOT_WIDTH}")]
-        joined = joined.select(*cols)
-        chunk = F.when(F.col(_HOT_WIDTH).isNull(), F.lit(0)).otherwise(
-            F.floor((onum - F.col(_HOT_LO)) / F.col(_HOT_WIDTH))).cast("long")
-        return joined.withColumn(CHUNK, chunk), hot
+        chunks = chunks or chunk_count(df.sparkSession)
+        source = df if spread is None else spread
+        shares = [i / chunks for i in range(1, chunks)]
+        quantiles = source.agg(F.percentile_approx(_order_number(source, first), shares, 4 * chunks)).first()[0] if shares else None
+        base = df if keys else df.withColumn(_CONST_KEY, F.lit(0))
+        if quantiles:
+            # Null order values sort first.
+            placed = base.withColumn("_order", F.coalesce(_order_number(df, first), F.lit(float("-inf"))))
+            cuts = [float("-inf"), *sorted(set(quantiles)), float("inf")]
+            cut = Bucketizer(splits=cuts, inputCol="_order", outputCol="_cut").transform(placed)
+            self.df = cut.withColumn(CHUNK, F.col("_cut").cast("int")).drop("_order", "_cut")
+        else:
+            self.df = base.withColumn(CHUNK, F.lit(0))
 
     def reuse(self, df: DataFrame) -> KeyedOrder:
-        """The same chunking over `df`, a DataFrame derived from this one that still has the chunk columns."""
+        """The same chunks over `df`, a DataFrame derived from this one that still has the chunk columns."""
         other = KeyedOrder.__new__(KeyedOrder)
         other.__dict__.update(self.__dict__)
         other.df = df
         return other
 
-    def window(self) -> Window:
-        return Window.partitionBy(*self.keys, CHUNK).orderBy(*self.order)
-
     def _finish(self, df: DataFrame) -> DataFrame:
-        drop = [c for c in (_HOT_LO, _HOT_WIDTH, CHUNK) if c in df.columns]
-        if not self.user_keys:
-            drop.append(_CONST_KEY)
-        return df.drop(*drop)
+        return df.drop(CHUNK, _CONST_KEY)
 
     # -- running aggregates -----------------------------------------------------------------------------------
     def running(self, specs: Sequence[tuple[str, str, Column]], finish: bool = True,
@@ -134,96 +85,72 @@ class KeyedOrder:
         """Add running aggregates. Each spec is `(name, kind, column)`, kind in sum, count, max, min.
 
         The frame runs from the key's first row to the current row, or to the row before it when `exclusive`.
-        `count` counts non-null values of its column. Results are exact whatever the chunking.
+        `count` counts non-null values of its column. With `finish=False` the chunk columns stay for `reuse`.
         """
-        end = -1 if exclusive else Window.currentRow
-        w = self.window().rowsBetween(Window.unboundedPreceding, end)
-        fn = {"sum": F.sum, "count": F.count, "max": F.max, "min": F.min}
-        df = self.df
-        for name, kind, c in specs:
-            df = df.withColumn(f"_in_{name}", fn[kind](c).over(w))
-        if self.hot is None:
-            for name, _, _ in specs:
-                df = df.withColumnRenamed(f"_in_{name}", name)
-            return self._finish(df) if finish else df
-        # Per-chunk totals of hot keys only, then the total of all earlier chunks of the same key.
-        per_chunk = (self.df.where(F.col(_HOT_WIDTH).isNotNull())
-                     .groupBy(*self.keys, CHUNK)
-                     .agg(*[fn[kind](c).alias(f"_t_{name}") for name, kind, c in specs]))
-        before = Window.partitionBy(*self.keys).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
         merge = {"sum": F.sum, "count": F.sum, "max": F.max, "min": F.min}
-        carry = per_chunk.select(*self.keys, CHUNK, *[
-            merge[kind](F.col(f"_t_{name}")).over(before).alias(f"_c_{name}") for name, kind, _ in specs])
-        on = _null_safe_on("d", "c", self.keys) & (F.col(f"d.{CHUNK}") == F.col(f"c.{CHUNK}"))
-        df = df.alias("d").join(F.broadcast(carry.alias("c")), on, "left").select(
-            "d.*", *[F.col(f"c._c_{name}") for name, _, _ in specs])
+        names = {name: f"_value_{name}" for name, _, _ in specs}
+        rows = self.df.withColumns({names[name]: c.isNotNull().cast("long") if kind == "count" else c
+                                    for name, kind, c in specs})
+        totals = rows.groupBy(*self.keys, CHUNK).agg(*[merge[kind](names[n]).alias(names[n]) for n, kind, _ in specs])
+        by_chunk = Window.partitionBy(*self.keys).orderBy(CHUNK)
+        earlier = by_chunk.rowsBetween(Window.unboundedPreceding, -1)
+        carried = totals.select(*self.keys, CHUNK, F.lag(CHUNK).over(by_chunk).alias("_previous"), *[
+            merge[kind](names[n]).over(earlier).alias(names[n]) for n, kind, _ in specs])
+        carried = carried.where(F.col("_previous").isNotNull()).drop("_previous")
+        both = rows.withColumn("_is_row", F.lit(True)).unionByName(
+            carried.withColumn("_is_row", F.lit(False)), allowMissingColumns=True)
+        w = Window.partitionBy(*self.keys, CHUNK).orderBy("_is_row", *self.order).rowsBetween(
+            Window.unboundedPreceding, -1 if exclusive else Window.currentRow)
         for name, kind, _ in specs:
-            a, b = F.col(f"_c_{name}"), F.col(f"_in_{name}")
-            if kind == "sum":
-                v = F.when(a.isNull(), b).when(b.isNull(), a).otherwise(a + b)
-            elif kind == "count":
-                v = F.coalesce(a, F.lit(0)) + b
-            elif kind == "max":
-                v = F.greatest(a, b)
-            else:
-                v = F.least(a, b)
-            df = df.withColumn(name, v).drop(f"_c_{name}", f"_in_{name}")
-        return self._finish(df) if finish else df
+            total = merge[kind](names[name]).over(w)
+            both = both.withColumn(name, F.coalesce(total, F.lit(0)) if kind == "count" else total)
+        out = both.where("_is_row").drop("_is_row", *names.values())
+        return self._finish(out) if finish else out
 
     # -- neighbour functions ----------------------------------------------------------------------------------
-    def neighbors(self, compute: Callable[[DataFrame, Window], DataFrame], outputs: Sequence[str], reach: int,
-                  row_id: str, finish: bool = True) -> DataFrame:
-        """Apply `compute(df, window)`, which adds `outputs` from frames reaching at most `reach` rows away.
-
-        Inside a chunk the window gives the answer. Rows among the first or last `reach` rows of a hot chunk are
-        recomputed over a small table of the first and last `2 * reach` rows of every hot chunk, ordered per key:
-        every row within `reach` of a replaced row is in that table. `row_id` identifies rows. With
-        `finish=False` the chunk columns stay, so `reuse` can run more aggregates on the same chunking.
+    def neighbors(self, compute: Callable[[DataFrame, Window], DataFrame], reach: int, finish: bool = True) -> DataFrame:
+        """Apply `compute(df, window)`, which adds columns from frames reaching at most `reach` rows away.
+
+        Inside a chunk the window gives the answer. The first and last `reach` rows of every chunk are computed over
+        the first and last `2 * reach` rows of all chunks of the key, which hold all their neighbours. Ties in the
+        order are broken by the other columns, so both passes see the same order.
         """
-        w = self.window()
-        main = compute(self.df, w)
-        if self.hot is None:
-            return self._finish(main) if finish else main
-        wpart = Window.partitionBy(*self.keys, CHUNK)
-        flagged = (main.withColumn("_rn", F.row_number().over(w))
-                   .withColumn("_cnt", F.count(F.lit(1)).over(wpart)))
-        base_cols = self.df.columns
-        # Rows within `reach` of a chunk edge get recomputed; they need context up to 2 * reach rows in.
+        columns = self.df.columns
+        order = [*self.order, *[c for c in columns if c not in (*self.order, *self.keys, CHUNK)]]
+        group = Window.partitionBy(*self.keys, CHUNK)
+        w = group.orderBy(*order)
+        placed = compute(self.df, w).withColumn("_place", F.row_number().over(w)).withColumn(
+            "_after", F.count(F.lit(1)).over(group) - F.col("_place"))
+
         def near(r: int) -> Column:
-            return (F.col("_rn") <= r) | (F.col("_rn") > F.col("_cnt") - r)
-
-        edge = flagged.where(F.col(_HOT_WIDTH).isNotNull() & near(2 * reach))
-        edge_in = edge.select(*base_cols, near(reach).alias("_replace"))
-        fixed = compute(edge_in, Window.partitionBy(*self.keys).orderBy(*self.order)).where("_replace").select(
-            F.col(row_id).alias("_fix_id"), *[F.col(o).alias(f"_fix_{o}") for o in outputs])
-        out = flagged.drop("_rn", "_cnt").join(F.broadcast(fixed), F.col(row_id) == F.col("_fix_id"), "left")
-        for o in outputs:
-            out = out.withColumn(o, F.when(F.col("_fix_id").isNotNull(), F.col(f"_fix_{o}")).otherwise(F.col(o)))
-        out = out.drop("_fix_id", *[f"_fix_{o}" for o in outputs])
+            return (F.col("_place") <= r) | (F.col("_after") < r)
+
+        edges = placed.where(near(2 * reach)).select(*columns, near(reach).alias("_edge"))
+        at_edges = compute(edges, Window.partitionBy(*self.keys).orderBy(*order)).where("_edge").drop("_edge")
+        out = placed.where(~near(reach)).drop("_place", "_after").unionByName(at_edges)
         return self._finish(out) if finish else out
 
 
 def running(df: DataFrame, keys: Sequence[str], order: Sequence[str], specs: Sequence[tuple[str, str, Column]],
-            chunk_rows: int | None = None, exclusive: bool = False) -> DataFrame:
+            exclusive: bool = False, spread: DataFrame | None = None) -> DataFrame:
     """Running aggregates per key in `order`; see `KeyedOrder.running`."""
-    return KeyedOrder(df, keys, order, chunk_rows).running(specs, exclusive=exclusive)
+    return KeyedOrder(df, keys, order, spread=spread).running(specs, exclusive=exclusive)
 
 
 def with_neighbors(df: DataFrame, keys: Sequence[str], order: Sequence[str],
-                   compute: Callable[[DataFrame, Window], DataFrame], outputs: Sequence[str], reach: int,
-                   row_id: str, chunk_rows: int | None = None) -> DataFrame:
+                   compute: Callable[[DataFrame, Window], DataFrame], reach: int) -> DataFrame:
     """Neighbour window functions per key in `order`; see `KeyedOrder.neighbors`."""
-    return KeyedOrder(df, keys, order, chunk_rows).neighbors(compute, outputs, reach, row_id)
+    return KeyedOrder(df, keys, order).neighbors(compute, reach)
 
 
 def max_before(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column, out: str,
-               chunk_rows: int | None = None) -> DataFrame:
+               spread: DataFrame | None = None) -> DataFrame:
     """`out` = maximum of `value` over the earlier rows of the same keys in `order`, null if there are none."""
-    return KeyedOrder(df, keys, order, chunk_rows).running([(out, "max", value)], exclusive=True)
+    return running(df, keys, order, [(out, "max", value)], exclusive=True, spread=spread)
 
 
 def latest_before(data: DataFrame, control: DataFrame, keys: Sequence[str], time_col: str, seq_col: str,
-                  payload: Sequence[str], chunk_rows: int | None = None) -> DataFrame:
+                  payload: Sequence[str]) -> DataFrame:
     """As-of lookup: for each data row, the control row with the largest `(time, seq)` at or before its time.
 
     A control row at the same time as a data row counts as earlier. Both inputs carry `time_col`, `seq_col` and
@@ -243,7 +170,7 @@ def latest_before(data: DataFrame, control: DataFrame, keys: Sequence[str], time
             ctrl = ctrl.withColumn(c, F.lit(None).cast(data.schema[c].dataType))
     both = d.select(*dcols, *[p for p in payload if p not in dcols], "_prio", "_ctl").unionByName(
         ctrl.select(*dcols, *[p for p in payload if p not in dcols], "_prio", "_ctl"))
-    res = running(both, keys, [time_col, "_prio", seq_col], [("_last", "max", F.col("_ctl"))], chunk_rows)
+    res = running(both, keys, [time_col, "_prio", seq_col], [("_last", "max", F.col("_ctl"))])
     res = res.where(F.col("_prio") == 1)
     return res.select(*dcols, *[F.col(f"_last.{p}").alias(f"ctl_{p}") for p in payload],
                       F.col("_last.t").alias("ctl_time"), F.col("_last.s").alias("ctl_seq"))

@@ -78,5 +78,5 @@ def count_window_avg(df: DataFrame, key: str, value: str, size: int = 10, slide:
         return d.withColumn("avg_temp", F.avg(value).over(w.rowsBetween(-(size - 1), 0)))
 
     ko = ordering.KeyedOrder(numbered, [key], [order])
-    r = ko.neighbors(compute, ["avg_temp"], size - 1, order)
+    r = ko.neighbors(compute, size - 1)
     return r.where(F.col("_pos") % slide == 0).drop("_pos")

@@ -21,8 +21,7 @@ def _matches(df: DataFrame, key: str, flag: Column, n: int, order: list[str]) ->
             d = d.withColumn(f"_f{i}", F.lead("_f", i).over(w)).withColumn(f"_t{i}", F.lead("ts", i).over(w))
         return d
 
-    outs = [c for i in range(1, n) for c in (f"_f{i}", f"_t{i}")]
-    r = ordering.with_neighbors(rows, [key], order, compute, outs, n - 1, "seq")
+    r = ordering.with_neighbors(rows, [key], order, compute, n - 1)
     cond = F.col("_f")
     for i in range(1, n):
         cond = cond & F.coalesce(F.col(f"_f{i}"), F.lit(False))
@@ -75,7 +74,7 @@ def next_within(events: DataFrame, key: str = "order_id", first: str = "create",
     def compute(d: DataFrame, w) -> DataFrame:
         return d.withColumn("_next_type", F.lead("_type").over(w)).withColumn("_next_ts", F.lead("ts").over(w))
 
-    r = ordering.with_neighbors(rows, [key], ["ts", "seq"], compute, ["_next_type", "_next_ts"], 1, "seq")
+    r = ordering.with_neighbors(rows, [key], ["ts", "seq"], compute, 1)
     gap = F.unix_micros("_next_ts") - F.unix_micros("ts")
     limit = within_ms * 1000
     status = (F.when(F.col("_next_ts").isNull() | (gap >= limit), F.lit("timeout"))
@@ -107,7 +106,7 @@ def payment_deadline(events: DataFrame, key: str = "order_id", timeout_ms: int =
     def compute(d: DataFrame, w) -> DataFrame:
         return d.withColumn("_next_ts", F.lead("ts").over(w))
 
-    r = ko.reuse(r).neighbors(compute, ["_next_ts"], 1, "seq")
+    r = ko.reuse(r).neighbors(compute, 1)
     deadline = add_micros("ts", timeout_ms * 1000)
     is_pay = F.col("_type") == "pay"
     paid = F.col("_pays_before") > 0

@@ -167,7 +167,7 @@ def hot_items_behind_watermark(behavior: DataFrame, size: str = HOUR, n: int = 3
     from eventlens.operators.ordering import max_before
 
     rows = behavior.where(F.col("ts").isNotNull()).dropDuplicates(["seq"]).select("seq", "ts", "item_id", "behavior")
-    marked = _hour(max_before(rows, [], ["seq"], F.col("ts"), "_seen"), size)
+    marked = _hour(max_before(rows, [], ["seq"], F.col("ts"), "_seen", spread=behavior), size)
     kept = marked.where((normalized("behavior") == "pv") & F.col("item_id").isNotNull()
                         & (F.col("_seen").isNull() | (F.col("_seen") < F.col("window_end"))))
     counts = kept.groupBy("item_id", "window_start", "window_end").agg(F.count(F.lit(1)).alias("views"))

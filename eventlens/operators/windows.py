@@ -46,15 +46,28 @@ def window_summary(df: DataFrame, key: str, value: str, size: str = "1 hour", ti
         F.avg(value).alias("avg_temp")])
 
 
-def session_count(df: DataFrame, key: str, gap: str = "500 milliseconds", time_col: str = "ts") -> DataFrame:
-    """Rows per session of a key; rows at most `gap` apart share a session, which ends `gap` after its last row.
+def sessions(df: DataFrame, keys: list[str], time_col: str, gap: str, totals: dict[str, Column]) -> DataFrame:
+    """Sessions of each key: rows at most `gap` apart share one. Rows without a time have none.
 
-    Spark merges sessions inside each task before the shuffle, so a hot key sends one row per local session.
+    Adds up `totals` per session, with its first and last time as `_first` and `_last`. Rows of equal time are combined
+    first; the previous time and the session's number are running aggregates, so a busy key is spread over many tasks.
     """
-    s = df.withColumn("_s", F.session_window(time_col, gap))
-    out = s.groupBy(key, "_s").agg(F.count(F.lit(1)).alias("readings"))
-    return out.select(key, F.col("_s.start").alias("window_start"), F.col("_s.end").alias("window_end"),
-                      "readings")
+    rows = df.where(F.col(time_col).isNotNull()).select(
+        *keys, F.unix_micros(time_col).alias("_t"), *[c.alias(name) for name, c in totals.items()])
+    sums = [F.sum(name).alias(name) for name in totals]
+    ko = ordering.KeyedOrder(rows.groupBy(*keys, "_t").agg(*sums), keys, ["_t"], spread=rows)
+    points = ko.running([("_before", "max", F.col("_t"))], finish=False, exclusive=True)
+    opens = F.col("_before").isNull() | (F.col("_t") - F.col("_before") > interval_micros(gap))
+    points = ko.reuse(points).running([("_session", "sum", opens.cast("long"))])
+    return points.groupBy(*keys, "_session").agg(
+        F.timestamp_micros(F.min("_t")).alias("_first"), F.timestamp_micros(F.max("_t")).alias("_last"), *sums)
+
+
+def session_count(df: DataFrame, key: str, gap: str = "500 milliseconds", time_col: str = "ts") -> DataFrame:
+    """Rows per session of a key; a session ends `gap` after its last row."""
+    found = sessions(df, [key], time_col, gap, {"readings": F.lit(1)})
+    return found.select(key, F.col("_first").alias("window_start"),
+                        add_micros("_last", interval_micros(gap)).alias("window_end"), "readings")
 
 
 def arrival_tumbling_avg(df: DataFrame, key: str, value: str, size: str = "5 seconds") -> DataFrame:
@@ -82,35 +95,8 @@ def arrival_sliding_distinct(df: DataFrame, col: str, size: str = "10 seconds",
     return b.select("window_start", "window_end", col).distinct()
 
 
-def global_sessions(df: DataFrame, time_col: str, value: str, gap: str = "5 seconds",
-                    bucket: str = "1 minute") -> DataFrame:
-    """Sum and count per global burst: rows at most `gap` apart (by `time_col`) share a burst.
-
-    Rows are first combined per distinct time, so equal times never need a tie order. Each time bucket is then
-    sessionized on its own with the chunked running operators, so a bucket holding most of the rows is still
-    spread over many tasks; a bucket's first local session joins the previous bucket's last one when the pause
-    between them is within the gap. Burst ids are a global running count of burst starts over the small table of
-    local sessions, so no task ever sorts the whole input.
-    """
-    gap_us = interval_micros(gap)
-    bucket_us = max(interval_micros(bucket), gap_us)
-    t = F.unix_micros(time_col)
-    rows = df.select(t.alias("t"), F.col(value).alias("v")).withColumn("b", F.floor(F.col("t") / bucket_us))
-    points = rows.groupBy("b", "t").agg(F.sum("v").alias("v"), F.count(F.lit(1)).alias("n"))
-    ko = ordering.KeyedOrder(points, ["b"], ["t"])
-    points = ko.running([("_prev", "max", F.col("t"))], finish=False, exclusive=True)
-    points = points.withColumn("_new", (F.col("_prev").isNull() | ((F.col("t") - F.col("_prev")) > gap_us)).cast("int"))
-    points = ko.reuse(points).running([("_local", "sum", F.col("_new"))])
-    local = points.groupBy("b", "_local").agg(F.min("t").alias("first_t"), F.max("t").alias("last_t"),
-                                             F.sum("v").alias("v_sum"), F.sum("n").alias("n"))
-    # Last time before each local session across all earlier sessions: a global running max over a small table.
-    lo = ordering.KeyedOrder(local, [], ["first_t"])
-    local = lo.running([("prev_last", "max", F.col("last_t"))], finish=False, exclusive=True)
-    local = local.withColumn("starts", (F.col("prev_last").isNull()
-                                        | ((F.col("first_t") - F.col("prev_last")) > gap_us)).cast("int"))
-    local = lo.reuse(local).running([("burst", "sum", F.col("starts"))])
-    bursts = local.groupBy("burst").agg(F.min("first_t").alias("s"), F.max("last_t").alias("e"),
-                                        F.sum("v_sum").alias("temp_sum"), F.sum("n").alias("readings"))
-    return bursts.select(F.timestamp_micros("s").alias("session_start"),
-                         add_micros(F.timestamp_micros("e"), gap_us).alias("session_end"),
-                         "temp_sum", F.col("readings").cast("long").alias("readings"))
+def global_sessions(df: DataFrame, time_col: str, value: str, gap: str = "5 seconds") -> DataFrame:
+    """Sum and count per burst of the whole feed; a burst ends `gap` after its last row."""
+    found = sessions(df, [], time_col, gap, {"temp_sum": F.col(value), "readings": F.lit(1)})
+    return found.select(F.col("_first").alias("session_start"),
+                        add_micros("_last", interval_micros(gap)).alias("session_end"), "temp_sum", "readings")

@@ -46,10 +46,10 @@ def scratch_dir():
 
 @pytest.fixture()
 def tiny_chunks(spark):
-    """Force hot-key chunking on small inputs so the chunked code paths are exercised."""
-    spark.conf.set("eventlens.chunk.rows", "7")
-    yield 7
-    spark.conf.unset("eventlens.chunk.rows")
+    """Cut orders into many chunks, so that small inputs cross many chunk edges."""
+    spark.conf.set("eventlens.order.chunks", "50")
+    yield 50
+    spark.conf.unset("eventlens.order.chunks")
 
 
 @pytest.fixture(scope="session")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from eventlens.plans import changes, custom, messages, users
 from eventlens.sources import cdc
@@ -63,12 +64,13 @@ def test_every_envelope_is_parsed_or_quarantined(spark):
     assert held == {3: "invalid_json", 4: "invalid_json", 5: "invalid_json", 6: "unknown_op", 7: "unknown_op"}
 
 
-def test_whitelist_with_a_large_dictionary_uses_the_scanner(spark, small_dir, odd_dir, monkeypatch, capsys):
+def test_dictionary_of_any_size(spark):
+    # Made-up terms and messages; one message is longer than a block and holds its term across a block's end.
     from eventlens.operators import text
 
-    monkeypatch.setattr(text, "SEMI_JOIN_TERMS", 0)
-    for folder in (small_dir, odd_dir):
-        df = messages.whitelist_messages(spark, folder)
-        df.explain()
-        assert "MapInPandas" in capsys.readouterr().out
-        assert_same(df, folder, messages.WHITELIST_MESSAGES_SQL)
+    terms = spark.range(100_001).select(F.format_string("w%06d", "id").alias("term"), F.timestamp_seconds(F.lit(0)).alias("added_at"))
+    rows = [(1, "a w100000 b"), (2, "w10000"), (3, "." * (text.BLOCK_CHARS - 3) + "w000007"), (4, None), (5, "")]
+    m = spark.createDataFrame(rows, "seq long, text string").withColumn("ts", F.timestamp_seconds(F.lit(1)))
+    assert sorted(r["seq"] for r in text.whitelist(m, terms).collect()) == [1, 3]
+    hits = {(r["seq"], r["pos"], r["term"]) for r in text.dictionary_hits(m, terms).collect()}
+    assert hits == {(1, 2, "w100000"), (3, text.BLOCK_CHARS - 3, "w000007")}

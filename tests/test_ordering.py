@@ -1,4 +1,4 @@
-"""The chunked ordered operators against a brute-force pandas computation, for many chunk sizes."""
+"""The chunked ordered operators against a brute-force pandas computation, for many numbers of chunks."""
 
 from __future__ import annotations
 
@@ -30,20 +30,26 @@ def _brute(rows: list[tuple]) -> pd.DataFrame:
     return pdf
 
 
-@pytest.mark.parametrize("seed,chunk", [(1, 5), (2, 17), (3, 64), (4, 1000)])
-def test_running_and_neighbors_match_brute_force(spark, seed, chunk):
+@pytest.mark.parametrize("seed,chunks", [(1, 60), (2, 17), (3, 5), (4, 1)])
+def test_running_and_neighbors_match_brute_force(spark, seed, chunks):
     rows = _rows(seed)
     df = spark.createDataFrame(rows, "seq long, k string, v long")
-    ko = ordering.KeyedOrder(df, ["k"], ["seq"], chunk_rows=chunk)
+    ko = ordering.KeyedOrder(df, ["k"], ["seq"], chunks=chunks)
     run = ko.running([("run_sum", "sum", F.col("v")), ("run_count", "count", F.col("v")),
                       ("run_max", "max", F.col("v"))], finish=False)
 
     def compute(d, w):
         return d.withColumn("prev_v", F.lag("v").over(w))
 
-    got = ko.reuse(run).neighbors(compute, ["prev_v"], 1, "seq").toPandas().set_index("seq").sort_index()
+    got = ko.reuse(run).neighbors(compute, 1).toPandas().set_index("seq").sort_index()
     exp = _brute(rows).set_index("seq").sort_index()
     for col in ("run_sum", "run_count", "run_max", "prev_v"):
         a = got[col].astype("float").fillna(float("nan")).tolist()
         b = exp[col].astype("float").fillna(float("nan")).tolist()
         assert all((x != x and y != y) or x == y for x, y in zip(a, b)), col
+
+
+def test_a_stray_order_value_leaves_chunks_even(spark):
+    times = spark.range(4000).select("id", F.timestamp_seconds(F.when(F.col("id") == 7, 0).otherwise(1_772_409_600 + F.col("id"))).alias("ts"))
+    sizes = [r["count"] for r in ordering.KeyedOrder(times, [], ["ts"], chunks=20).df.groupBy(ordering.CHUNK).count().collect()]
+    assert len(sizes) == 20 and max(sizes) <= 400

@@ -74,9 +74,6 @@ BOUNDED = [c for c in CASES if c[0] in (plans.global_running_index, plans.sensor
 
 
 @pytest.mark.parametrize("job,sql", BOUNDED, ids=[c[0].__name__ for c in BOUNDED])
-def test_chunks_grow_to_fit_their_bound(spark, small_dir, tiny_chunks, monkeypatch, job, sql):
-    from eventlens.operators import ordering
-
-    # With at most 5 chunks allowed, the chunk size doubles from 7 rows until the chunk table fits.
-    monkeypatch.setattr(ordering, "MAX_HOT_CHUNKS", 5)
+def test_one_chunk_gives_the_same(spark, small_dir, tiny_chunks, job, sql):
+    spark.conf.set("eventlens.order.chunks", "1")
     assert_same(job(spark, small_dir), small_dir, sql)
