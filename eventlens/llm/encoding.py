@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from eventlens.llm.shared import slices
 
 # The word list is dropped when it has outgrown either.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 800_000
 REMEMBERED_CHARS = 16_000_000
 ENCODED_BYTES = 4 << 20  # text encoded at once
 
@@ -35,8 +35,13 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.spaces_count = spaces_count
-        self.known: dict[str, bytes] = {}
-        self.held = 0  # characters of the known words
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known: dict[str, int] = {}  # the number of each known word
+        self.ids = array("I")            # ids of all known words end to end
+        self.ends = array("q", [0])      # word k has the ids from ends[k] to ends[k + 1]
+        self.held = 0                    # characters of the known words
 
     @classmethod
     def of(cls, tokenizer_json: str, spaces_count: bool) -> "WordEncoder":
@@ -45,19 +50,20 @@ class WordEncoder:
             _encoders[key] = cls(tokenizer_json, spaces_count)
         return _encoders[key]
 
-    def _ids(self, words: list[str]) -> list[bytes]:
-        out = [*map(self.known.get, words)]
-        missing = [i for i, ids in enumerate(out) if ids is None]
+    def _numbers(self, words: list[str]) -> np.ndarray:
+        """The numbers of distinct words; those not yet known are encoded and remembered."""
+        if len(self.known) > REMEMBERED_WORDS or self.held > REMEMBERED_CHARS:
+            self._forget()
+        numbers = [*map(self.known.get, words)]
+        missing = [i for i, number in enumerate(numbers) if number is None]
         if missing:
             new = [words[i] for i in missing]
-            fresh = [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-            for i, ids in zip(missing, fresh):
-                out[i] = ids
+            for i, word, e in zip(missing, new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+                numbers[i] = self.known[word] = len(self.known)
+                self.ids.extend(e.ids)
+                self.ends.append(len(self.ids))
             self.held += sum(map(len, new))
-            if len(self.known) > REMEMBERED_WORDS or self.held > REMEMBERED_CHARS:
-                self.known, self.held = {}, 0
-            self.known.update(zip(new, fresh))
-        return out
+        return np.array(numbers, np.int64)
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts end to end, each closed by `end_id`, and the texts' offsets in them. A null text is empty."""
@@ -70,12 +76,13 @@ class WordEncoder:
             leads[first] = True
             words = pc.if_else(pa.array(leads), words, pc.binary_join_element_wise("", words, " "))
         coded = words.dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
         codes = np.asarray(coded.indices)
-        ids = self._ids(distinct)
-        sizes = np.fromiter((len(x) // 4 for x in ids), np.int64, len(ids))
-        bounds = np.concatenate([[0], np.cumsum(sizes[codes])])
-        every = np.frombuffer(b"".join([ids[c] for c in codes.tolist()]), "<u4")
+        numbers = self._numbers(coded.dictionary.to_pylist())[codes]
+        ends = np.frombuffer(self.ends, np.int64)
+        sizes = (ends[1:] - ends[:-1])[numbers]
+        bounds = np.concatenate([[0], np.cumsum(sizes)])
+        places = np.repeat(ends[numbers] - bounds[:-1], sizes) + np.arange(bounds[-1])
+        every = np.frombuffer(self.ids, "<u4")[places] if len(places) else np.zeros(0, "<u4")
         of = bounds[np.append(first, len(words))]
         parts = [every[of[i]: of[i + 1]] for i in range(len(texts))]
         if self.spaces_count:  # runs of white space are cut as a whole, so such texts are encoded in one go
