@@ -62,6 +62,28 @@ def failure_lockouts(events: DataFrame, key: str, is_failure: Column, n: int = 3
     return r.select("seq", key, "ts", outcome.alias("outcome")).where(F.col("outcome").isNotNull())
 
 
+def success_after_failures(events: DataFrame, key: str, is_failure: Column, is_success: Column, source: str,
+                           n: int = 3) -> DataFrame:
+    """Each success directly after `n` or more failures in a row, with the length, start and sources of that run.
+
+    Rows of a key follow each other by `(ts, seq)`. Every row that is not a failure ends a run, so a run and the row
+    that ends it share the number of such rows before them. That number comes from a chunked running count and is part
+    of the group, so a busy key is spread over its runs. Output: `seq, key, ts, source, failures, first_failure_ts,
+    sources`.
+    """
+    fail = F.coalesce(is_failure, F.lit(False))
+    rows = events.where(F.col(key).isNotNull()).select(
+        "seq", key, "ts", source, fail.alias("_fail"), F.coalesce(is_success, F.lit(False)).alias("_success"))
+    runs = ordering.running(rows, [key], ["ts", "seq"], [("_run", "count", F.when(~F.col("_fail"), 1))], exclusive=True)
+    end = F.struct("seq", "ts", source, "_success")
+    found = runs.groupBy(key, "_run").agg(
+        F.max(F.when(~F.col("_fail"), end)).alias("_end"), F.count_if("_fail").alias("failures"),
+        F.min(F.when(F.col("_fail"), F.col("ts"))).alias("first_failure_ts"),
+        F.count_distinct(F.when(F.col("_fail"), F.col(source))).alias("sources"))
+    return found.where(F.col("_end._success") & (F.col("failures") >= n)).select(
+        "_end.seq", key, "_end.ts", f"_end.{source}", "failures", "first_failure_ts", "sources")
+
+
 def next_within(events: DataFrame, key: str = "order_id", first: str = "create", second: str = "pay",
                 within_ms: int = 5000) -> DataFrame:
     """Classify each `first` row by the key's next row in `(ts, seq)` order.

@@ -97,6 +97,19 @@ def hot_items(behavior: DataFrame, size: str = HOUR, n: int = 3, slide: str | No
     return top_items(item_views(behavior, size, slide), n)
 
 
+def category_top_items(behavior: DataFrame, n: int = 3) -> DataFrame:
+    """The `n` most viewed items of each category and UTC day, ties to the smaller item id, ranked without gaps.
+
+    A view counts under the category its own row names. Views are counted per item before ranking, so a hot category
+    reaches its task as one row per item.
+    """
+    pv = page_views(behavior, "item_id", "category_id").dropna(subset=["item_id", "category_id"])
+    counts = pv.groupBy(utc_date("ts").alias("day"), "category_id", "item_id").agg(F.count(F.lit(1)).alias("views"))
+    w = Window.partitionBy("day", "category_id").orderBy(F.col("views").desc(), F.col("item_id").asc())
+    ranked = counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
+    return ranked.select("day", "category_id", F.col("rank").cast("int"), "item_id", "views")
+
+
 def buy_conversion(behavior: DataFrame) -> DataFrame:
     """Per UTC day: users with a page view, those of them who also bought that day, and the share.
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from eventlens.session import scratch_path
 from eventlens.sources import cdc
 from eventlens.streaming import cdc_upsert
 from eventlens.tables import read_table
@@ -62,6 +63,26 @@ SELECT id, last.name AS name FROM l WHERE last.op <> 'd'
 """
 
 
+def account_history(spark: SparkSession, tables: str) -> DataFrame:
+    """Every version of each account with the time it was valid, written as a table split by `is_current`.
+
+    Readers of the present contents open only the current part; point-in-time lookups read both.
+    """
+    path = scratch_path(spark, "account-history")
+    versions = cdc.history(cdc_envelope_parse(spark, tables))
+    versions.write.partitionBy("is_current").parquet(path)
+    return spark.read.schema(versions.schema).parquet(path)
+
+
+ACCOUNT_HISTORY_SQL = f"""
+WITH {_VALID},
+k AS (SELECT CASE WHEN op = 'd' THEN before.id ELSE after.id END AS id, op, after.name AS name, log_offset, source_ts FROM c),
+n AS (SELECT *, lead(source_ts) OVER w AS valid_to, lead(log_offset) OVER w IS NULL AS is_current
+      FROM k WHERE id IS NOT NULL WINDOW w AS (PARTITION BY id ORDER BY log_offset))
+SELECT id, log_offset, name, source_ts AS valid_from, valid_to, is_current FROM n WHERE op <> 'd'
+"""
+
+
 def cdc_keyless_bag(spark: SparkSession, tables: str) -> DataFrame:
     """Contents read without a key: a bag of rows, updates retracting the old row and adding the new."""
     return cdc.keyless_bag(cdc_envelope_parse(spark, tables))

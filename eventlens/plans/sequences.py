@@ -69,6 +69,23 @@ def _orders(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "order_events")
 
 
+def login_breakins(spark: SparkSession, tables: str) -> DataFrame:
+    """Suspected break-ins: a successful login directly after three or more failures, with the addresses involved."""
+    success = normalized("event_type") == "success"
+    return sequences.success_after_failures(_logins(spark, tables), "user_id", _is_fail(), success, "client_ip")
+
+
+LOGIN_BREAKINS_SQL = f"""
+WITH r AS (SELECT seq, user_id, ts, client_ip, coalesce({_TYPE}, '') AS kind FROM login_events WHERE user_id IS NOT NULL),
+g AS (SELECT *, count(*) FILTER (kind <> 'fail') OVER (PARTITION BY user_id ORDER BY ts, seq ROWS UNBOUNDED PRECEDING)
+             - CAST(kind <> 'fail' AS INTEGER) AS run FROM r),
+f AS (SELECT user_id, run, count(*) AS failures, min(ts) AS first_failure_ts, count(DISTINCT client_ip) AS sources
+      FROM g WHERE kind = 'fail' GROUP BY 1, 2 HAVING count(*) >= 3)
+SELECT g.seq, g.user_id, g.ts, g.client_ip, f.failures, f.first_failure_ts, f.sources
+FROM g JOIN f ON g.user_id = f.user_id AND g.run = f.run WHERE g.kind = 'success'
+"""
+
+
 def order_pay_within(spark: SparkSession, tables: str) -> DataFrame:
     """Each order creation classified paid (next event is a payment within 5 s) or timed out."""
     return sequences.next_within(_orders(spark, tables), "order_id", "create", "pay", 5000)

@@ -219,3 +219,18 @@ def repeat_rows(spark: SparkSession, tables: str) -> DataFrame:
     kind = normalized("behavior")
     times = F.when(kind == "buy", 2).when(kind == "pv", 1).otherwise(0)
     return repeat(b, times)
+
+
+def item_views_by_category_top(spark: SparkSession, tables: str) -> DataFrame:
+    """The three most viewed items of each category and UTC day, for category pages."""
+    return traffic.category_top_items(read_table(spark, tables, "user_behavior"))
+
+
+ITEM_VIEWS_BY_CATEGORY_TOP_SQL = f"""
+WITH pv AS (SELECT DISTINCT seq, item_id, category_id, epoch_us(ts) // 86400000000 AS d FROM user_behavior
+            WHERE {_NORM} = 'pv' AND ts IS NOT NULL AND item_id IS NOT NULL AND category_id IS NOT NULL),
+counts AS (SELECT d, category_id, item_id, count(*) AS views FROM pv GROUP BY ALL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY d, category_id ORDER BY views DESC, item_id) AS rank FROM counts)
+SELECT DATE '1970-01-01' + CAST(d AS INTEGER) AS day, category_id, CAST(rank AS INTEGER) AS rank, item_id, views
+FROM ranked WHERE rank <= 3
+"""

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from eventlens.operators import ordering
+
 ROW_IMAGE = T.StructType([T.StructField("id", T.LongType()), T.StructField("name", T.StringType())])
 ENVELOPE = T.StructType([
     T.StructField("before", ROW_IMAGE),
@@ -71,6 +73,24 @@ def materialize(changes: DataFrame) -> DataFrame:
     return last.where(F.col("last.op") != "d").select("id", F.col("last.name").alias("name"))
 
 
+def history(changes: DataFrame) -> DataFrame:
+    """Every version of each row with the time it was valid: `id, log_offset, name, valid_from, valid_to, is_current`.
+
+    A read, insert or update starts a version and the id's next change of any kind ends it; a delete starts none.
+    Changes follow each other by `log_offset`. Changes without an id are left out.
+    """
+    rows = changes.select(change_key().alias("id"), "log_offset", "op", F.col("after.name").alias("name"),
+                          F.col("source_ts").alias("valid_from")).where("id is not null")
+
+    def ends(d: DataFrame, w) -> DataFrame:
+        following = F.lead(F.struct("valid_from")).over(w)  # a struct, as the next change may have no time
+        return d.withColumn("_next", following)
+
+    r = ordering.with_neighbors(rows, ["id"], ["log_offset"], ends, 1).where("op <> 'd'")
+    return r.select("id", "log_offset", "name", "valid_from", F.col("_next.valid_from").alias("valid_to"),
+                    F.col("_next").isNull().alias("is_current"))
+
+
 def keyless_bag(changes: DataFrame) -> DataFrame:
     """Contents read without a key: a bag where an update retracts the old row and adds the new one.
 

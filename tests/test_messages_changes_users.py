@@ -22,6 +22,7 @@ CASES = [
     (changes.cdc_envelope_parse, changes.CDC_ENVELOPE_PARSE_SQL),
     (changes.cdc_quarantine, changes.CDC_QUARANTINE_SQL),
     (changes.cdc_materialize, changes.CDC_MATERIALIZE_SQL),
+    (changes.account_history, changes.ACCOUNT_HISTORY_SQL),
     (changes.cdc_keyless_bag, changes.CDC_KEYLESS_BAG_SQL),
     (changes.cdc_upsert_stream, changes.CDC_UPSERT_STREAM_SQL),
     (users.user_work_join, users.USER_WORK_JOIN_SQL),

@@ -12,6 +12,7 @@ from sqlcheck import assert_same
 CASES = [
     (plans.login_three_adjacent_failures, plans.LOGIN_THREE_ADJACENT_FAILURES_SQL),
     (plans.login_three_failures_any_gap, plans.LOGIN_THREE_FAILURES_ANY_GAP_SQL),
+    (plans.login_breakins, plans.LOGIN_BREAKINS_SQL),
     (plans.login_lockouts, plans.LOGIN_LOCKOUTS_SQL),
     (plans.order_pay_within, plans.ORDER_PAY_WITHIN_SQL),
     (plans.order_outcome_daily, plans.ORDER_OUTCOME_DAILY_SQL),

@@ -19,6 +19,7 @@ CASES = [
     (plans.category_views_hourly, plans.CATEGORY_VIEWS_HOURLY_SQL),
     (plans.hot_items_sliding, plans.HOT_ITEMS_SLIDING_SQL),
     (plans.buy_conversion_daily, plans.BUY_CONVERSION_DAILY_SQL),
+    (plans.item_views_by_category_top, plans.ITEM_VIEWS_BY_CATEGORY_TOP_SQL),
     (plans.behavior_quarantine, plans.BEHAVIOR_QUARANTINE_SQL),
 ]
 
