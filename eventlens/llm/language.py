@@ -32,6 +32,7 @@ UNKNOWN = "und"
 BINS = 1 << 12
 # The most documents of each language that the models are fitted on, taken in the order of a hash of the id.
 SAMPLE_PER_LANGUAGE = 500
+SALTS = 32  # parts of a language that are cut to the sample's size before they meet
 
 _LOWER = np.arange(256, dtype=np.uint32)
 _LOWER[65:91] += 32
@@ -109,10 +110,15 @@ _shares = F.udf(_share_vector, VectorUDT())
 def fit(labelled: DataFrame, families: dict[str, str] | None = None, per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
     """Fit on rows of (doc_id, text, lang). Rows with a null text, no letter or a null lang are left out."""
     families = FAMILIES if families is None else families
-    # The sample is chosen on ids alone; no task gathers more than its size for a language.
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
+    # The sample is chosen on ids alone. Cutting parts of a language first keeps what one task reads of it below
+    # SALTS samples, however many tasks read the corpus.
+    place, part = F.xxhash64("doc_id"), F.pmod(F.hash("doc_id"), F.lit(SALTS))
+    part_order = Window.partitionBy("lang", part).orderBy(place, "doc_id")
+    order = Window.partitionBy("lang").orderBy(place, "doc_id")
     usable = labelled.where("text is not null and lang is not null").where(F.col("text").rlike(r"\p{L}"))
-    ids = usable.select("doc_id", "lang").withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= per_language)
+    ids = usable.select("doc_id", "lang")
+    for w in (part_order, order):
+        ids = ids.withColumn("_n", F.row_number().over(w)).where(F.col("_n") <= per_language)
     sample = usable.join(F.broadcast(written(ids.select("doc_id").distinct(), "language-sample")), "doc_id", "left_semi")
     sample = written(sample.select("lang", _shares("text").alias("features")).coalesce(4), "language-features")
     model = LanguageModel()
