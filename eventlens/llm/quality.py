@@ -1,9 +1,9 @@
 """Quality rules whose cutoffs follow the corpus: quantile sketches per language and source set them.
 
 Fixed cutoffs suit one corpus and fail on the next. Here each document gets a few ratios (symbols, capitals, repeated
-lines, repeated phrases, word length). Mergeable quantile sketches summarise every ratio per language and source, the
-sketches of a language are merged for sources too small to judge on their own, and a document is rejected when a ratio
-lies far outside the usual range of its group.
+lines, repeated phrases, word length). Mergeable quantile sketches summarise every ratio per language and source. The
+quantiles of a source are blended with those of its language, the more so the smaller the source, and a document is
+rejected when a ratio lies far outside the usual range.
 """
 
 from __future__ import annotations
@@ -24,13 +24,15 @@ CAPITALS = bytes(range(65, 91))
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 
-# Ratio -> the least distance above the median that counts as unusual, so that a group of near-equal values does not
+# Ratio -> the least distance above the usual values that counts as unusual, so that a group of near-equal values does not
 # reject its harmless spread.
 RATIOS = {"symbol_ratio": 0.02, "capital_ratio": 0.10, "dup_line_ratio": 0.35, "repeat_ratio": 0.35, "word_length": 4.0}
-# A source with fewer documents than this in a language is judged by the whole language.
-MIN_GROUP = 200
-# Cutoff: median plus this many times the distance from the median to the upper quartile.
-SPREAD = 6.0
+# A source with this many documents in a language counts as much as the whole language.
+LANGUAGE_WEIGHT = 200
+# Two estimates of the highest usual value, each a quantile plus a multiple of its distance to another one; the lower
+# estimate is the cutoff. The first is sharper, but junk sets it once it is a quarter of a source. The second uses only
+# the lowest quarter, which junk reaches when it is three quarters. For an exponential distribution they are equal.
+ESTIMATES = [(0.5, 0.75, 6.0), (0.25, 0.1, 25.0)]
 SKETCH_K = 400
 
 _COUNTS = ["n_words", "word_chars", "n_symbols", "n_capitals", "n_lines", "n_dup_lines", "n_repeat_words"]
@@ -80,7 +82,8 @@ def thresholds(measured: DataFrame) -> DataFrame:
     """Per language and source the highest usual value of every ratio, from quantile sketches.
 
     Sketches are built before the shuffle and merged after it, so a source with most of the rows costs each task one
-    sketch. Null languages and sources form groups of their own.
+    sketch. Null languages and sources form groups of their own. What over three quarters of a large source have in
+    common is usual there.
     """
     sketches = measured.groupBy("lang", "source").agg(
         F.count(F.lit(1)).alias("n"), *[F.kll_sketch_agg_double(_ratio(r), F.lit(SKETCH_K)).alias(r) for r in RATIOS])
@@ -89,9 +92,11 @@ def thresholds(measured: DataFrame) -> DataFrame:
     both = sketches.join(by_lang.withColumnRenamed("lang", "l"), F.col("lang").eqNullSafe(F.col("l")))
 
     def cutoff(r: str):
-        own = F.when(F.col("n") >= MIN_GROUP, F.col(r)).otherwise(F.col(f"all_{r}"))
-        middle, upper = (F.kll_sketch_get_quantile_double(own, F.lit(q)) for q in (0.5, 0.75))
-        return middle + F.greatest(F.lit(RATIOS[r]), SPREAD * (upper - middle))
+        def blended(q: float):
+            own, whole = (F.kll_sketch_get_quantile_double(c, F.lit(q)) for c in (r, f"all_{r}"))
+            return (F.col("n") * own + LANGUAGE_WEIGHT * whole) / (F.col("n") + LANGUAGE_WEIGHT)
+
+        return F.least(*[blended(a) + F.greatest(F.lit(RATIOS[r]), times * F.abs(blended(b) - blended(a))) for a, b, times in ESTIMATES])
 
     return both.select("lang", "source", *[cutoff(r).alias(f"max_{r}") for r in RATIOS])
 

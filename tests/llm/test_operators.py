@@ -73,6 +73,16 @@ def test_quality_counts_and_rules(docs, nothing, texts):
     assert quality.keep_good(nothing).count() == 0
 
 
+@pytest.mark.parametrize(("n", "junk_percent"), [(199, 50), (200, 50), (1000, 26)])
+def test_junk_does_not_set_its_own_cutoff(spark, n, junk_percent):
+    # Made-up texts: plain words, and the same with runs of symbols.
+    junk = n * junk_percent // 100
+    rows = [(i, " ".join(w + "#$%" * (i < junk) for w in words(i, 60)), "en", "mixed") for i in range(n)]
+    rows += [(n + i, " ".join(words(n + i, 60)), "en", "plain") for i in range(300)]
+    kept = {r["doc_id"] for r in quality.keep_good(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()}
+    assert kept == set(range(junk, n + 300))
+
+
 def test_near_duplicates(docs, nothing, texts):
     got = by_id(near_duplicates.near_duplicates(docs), "n_shingles", "component_id", "kept")
     assert {i: r[0] for i, r in got.items()} == {i: len(shingles(t)) for i, t in texts.items()}
