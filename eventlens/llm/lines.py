@@ -1,4 +1,4 @@
-"""Removal of repeated paragraphs: equal lines of all documents are found by digest and the earliest one stays."""
+"""Removal of repeated passages: equal lines, runs of lines and paragraphs are found by digest and the earliest stays."""
 
 from __future__ import annotations
 
@@ -9,28 +9,51 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Shorter lines, such as headings and stock phrases, may repeat.
+# Shorter passages, such as headings and stock phrases, may repeat.
 MIN_WORDS = 20
 
 
 def units(text: str | None, min_words: int = MIN_WORDS) -> Iterator[tuple[int, int, bytes]]:
-    """(start, end, digest) of each line of at least `min_words` words, in code points.
+    """(start, end, digest) of each passage of at least `min_words` words that is compared, in code points.
 
-    Lines are compared in lower case and with single spaces.
+    These are the shortest run of whole lines from every line on, the shortest one up to every line, and every
+    paragraph. So lines that two texts have in common are covered whatever surrounds them, and a paragraph also when it
+    is wrapped differently. A long line is a run of its own. Words are compared in lower case and with single spaces;
+    lines without words separate paragraphs and count for nothing in a run.
     """
-    start = 0
+    spans, parts, paragraphs, start, apart = [], [], [], 0, True
+    words_to, bytes_to = [0], [0]  # words and bytes of the joined lines before each line
     for line in (text or "").split("\n"):
         words = line.split()
-        if len(words) >= min_words:
-            yield start, start + len(line), hashlib.blake2b(" ".join(words).lower().encode(), digest_size=16).digest()
+        if words:
+            if apart:
+                paragraphs.append(len(spans))
+            spans.append((start, start + len(line)))
+            parts.append(" ".join(words).lower().encode() + b" ")
+            words_to.append(words_to[-1] + len(words))
+            bytes_to.append(bytes_to[-1] + len(parts[-1]))
+        apart = not words
         start += len(line) + 1
+    joined, n = b"".join(parts), len(spans)
+    runs = {(a, b) for a, b in zip(paragraphs, [*paragraphs[1:], n]) if words_to[b] - words_to[a] >= min_words}
+    first = 0
+    for end in range(1, n + 1):
+        # Runs from `first` on are long enough for the first time with this line.
+        while words_to[end] - words_to[first] >= min_words and first < end:
+            runs.add((first, end))
+            first += 1
+        if first and words_to[end] - words_to[first - 1] >= min_words:
+            runs.add((first - 1, end))
+    for a, b in sorted(runs):
+        yield spans[a][0], spans[b - 1][1], hashlib.blake2b(joined[bytes_to[a]:bytes_to[b] - 1], digest_size=16).digest()
 
 
 def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """(doc_id, start, end, kept_doc_id, kept_start) for every line that repeats an earlier one.
+    """(doc_id, start, end, kept_doc_id, kept_start) for every passage of whole lines that repeats an earlier one.
 
-    Earlier means a smaller doc_id, or a smaller start in the same document. A null text has no lines; repeated rows of
-    one document hold the same places, so none of them repeats another. Null ids come first.
+    Earlier means a smaller doc_id, or a smaller start in the same document. Passages are those of `units`; those of one
+    document may overlap. A null text has no lines; repeated rows of one document hold the same places, so none of them
+    repeats another. Null ids come first.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -48,7 +71,7 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
 
 
 def without_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """`docs` with repeated lines cut out of `text`, and `text_places`: (start, end) of what is left in the original."""
+    """`docs` with repeated passages cut out of `text`, and `text_places`: (start, end) of what is left in the original."""
     spans = repeated_lines(docs, min_words).groupBy("doc_id").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("_cut"))
 
     @F.arrow_udf("struct<text string, places array<struct<start long, end long>>>")
@@ -58,7 +81,7 @@ def without_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
             places, at = [], 0
             for span in cut or []:
                 places.append({"start": at, "end": span["start"]})
-                at = span["end"] + 1  # with its line break
+                at = max(at, span["end"] + 1)  # with its line break
             places.append({"start": at, "end": max(at, len(text or ""))})
             places = [p for p in places if p["end"] > p["start"]]
             out.append({"text": None if text is None else "".join(text[p["start"]:p["end"]] for p in places), "places": places})

@@ -55,7 +55,7 @@ def languages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Lines that repeat a line of an earlier document, with both places."""
+    """Passages of whole lines that occur earlier, with both places."""
     return lines.repeated_lines(read_documents(spark, sf_dir))
 
 

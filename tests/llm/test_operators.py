@@ -231,6 +231,19 @@ def test_repeated_lines(docs, nothing, texts):
     assert lines.repeated_lines(nothing).count() == 0
 
 
+def test_passages_in_short_lines(spark):
+    passage = words(6, 60)
+    wrap = lambda n: "\n".join(" ".join(passage[i:i + n]) for i in range(0, 60, n))
+    around = lambda i, text: f"{' '.join(words(10 + i, 7))}\n{text}\n{' '.join(words(20 + i, 9))}"
+    texts = {1: around(1, wrap(11)), 2: around(2, wrap(11)), 3: f"intro\n\n{wrap(7)}\n\nend", 4: f"start\n\n{wrap(60)}"}
+    df = spark.createDataFrame([*texts.items()], "doc_id long, text string")
+    left = by_id(lines.without_repeats(df), "text")
+    # The second text loses the same lines, whatever is around them.
+    assert left[1][0] == texts[1] and left[2][0] == around(2, "").replace("\n\n", "\n")
+    # A paragraph is also found on one line if it was wrapped before.
+    assert left[3][0] == texts[3] and left[4][0] == "start\n\n"
+
+
 def test_languages(spark, nothing):
     rng = random.Random(1)
     # Made-up languages from different syllables.
