@@ -2,7 +2,8 @@
 
 A plain index of 64 tables with four minhashes each takes 256 minhashes per document. Here two collections of eight
 small bands (two minhashes each) are made, and every pair of a left and a right band is the key of a table: 64 tables
-from 32 minhashes. A pair of documents at similarity 0.85 misses all of them about once in 15,000 times.
+from 32 minhashes. A pair of documents at similarity 0.85 misses all of them about once in 15,000 times. Lower
+similarities get more bands, so that a pair at the similarity asked for is missed no more often.
 
 Equal shingle sets are merged first. Documents that meet in a table form families; only within a family are full sets
 compared. A family is cut into blocks of bounded size and each task compares two blocks, so a large group of copies is
@@ -11,6 +12,7 @@ spread over many tasks. A task returns no more links than documents: those that
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,53 +23,63 @@ from pyspark.sql import functions as F
 from eventlens.llm.components import components
 from eventlens.llm.shared import by_shuffle, mixed, shingle_hashes, shingle_sets, slices, text_bytes, written
 
-BANDS = 8        # small bands in each of the two collections; BANDS * BANDS tables
 BAND_HASHES = 2  # minhashes in a small band
+MISSED = 1 / 14_000  # the most pairs at the least similarity that may miss all tables
 # Shingles that a block of a family holds; a task compares two blocks.
 BLOCK_SHINGLES = 500_000
 
-_FACTORS = mixed(np.arange(1, 2 * BANDS * BAND_HASHES + 1, dtype=np.uint64)) | np.uint64(1)
 
+def bands_for(percent: int) -> int:
+    """Small bands in each of the two collections; the number of tables is its square.
 
-def _minhashes(hashes: np.ndarray, of: np.ndarray) -> np.ndarray:
+    A pair misses all tables if it shares no band of the left collection or none of the right.
+    """
+    apart = 1 - (percent / 100) ** BAND_HASHES  # chance that a band differs
+    return math.ceil(math.log(1 - math.sqrt(1 - MISSED)) / math.log(apart)) if apart > 0 else 1
+
+
+def _minhashes(hashes: np.ndarray, of: np.ndarray, bands: int) -> np.ndarray:
     """Minhashes of the non-empty texts, one row for each."""
-    out = np.empty((len(of), len(_FACTORS)), np.uint64)
-    for k, factor in enumerate(_FACTORS):
+    factors = mixed(np.arange(1, 2 * bands * BAND_HASHES + 1, dtype=np.uint64)) | np.uint64(1)
+    out = np.empty((len(of), len(factors)), np.uint64)
+    for k, factor in enumerate(factors):
         out[:, k] = np.minimum.reduceat(hashes * factor, of)
     return out
 
 
-def _table_keys(minhashes: np.ndarray) -> np.ndarray:
+def _table_keys(minhashes: np.ndarray, bands: int) -> np.ndarray:
     """Keys of all tables: each pairs a band of the left collection with one of the right."""
-    bands = minhashes.reshape(len(minhashes), 2 * BANDS, BAND_HASHES)
-    small = np.zeros(bands.shape[:2], np.uint64)
+    hashes = minhashes.reshape(len(minhashes), 2 * bands, BAND_HASHES)
+    small = np.zeros(hashes.shape[:2], np.uint64)
     for k in range(BAND_HASHES):
-        small = mixed(small * np.uint64(31) + bands[:, :, k])
-    left, right = small[:, :BANDS, None], small[:, None, BANDS:]
-    tables = np.arange(BANDS * BANDS, dtype=np.uint64).reshape(BANDS, BANDS)
+        small = mixed(small * np.uint64(31) + hashes[:, :, k])
+    left, right = small[:, :bands, None], small[:, None, bands:]
+    tables = np.arange(bands * bands, dtype=np.uint64).reshape(bands, bands)
     return mixed(left * np.uint64(0x9E3779B97F4A7C15) + right + tables).reshape(len(minhashes), -1)
 
 
-def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(id, text) to (id, n_shingles, two hashes of the whole set, table keys)."""
-    for batch in batches:
-        ids, texts = batch.column(0), batch.column(1)
-        for a, b in slices(texts):
-            hashes, of = shingle_hashes(*text_bytes(texts.slice(a, b - a)))
-            sizes, sums = np.zeros(b - a, np.int64), np.zeros((b - a, 2), np.uint64)
-            for i in range(b - a):
-                own = np.unique(hashes[of[i]: of[i + 1]])
-                sizes[i] = len(own)
-                sums[i] = own.sum(), mixed(own).sum()
-            full = np.flatnonzero(sizes)
-            keys = np.zeros((0, BANDS * BANDS), np.uint64)
-            if len(full):
-                keys = _table_keys(_minhashes(hashes, of[:-1][full]))
-            at = np.concatenate([[0], np.cumsum(np.where(sizes > 0, BANDS * BANDS, 0))]).astype(np.int32)
-            yield pa.RecordBatch.from_arrays([
-                ids.slice(a, b - a), pa.array(sizes), pa.array(sums[:, 0].view(np.int64)), pa.array(sums[:, 1].view(np.int64)),
-                pa.ListArray.from_arrays(pa.array(at), pa.array(keys.ravel().view(np.int64)))],
-                names=["id", "n_shingles", "h1", "h2", "keys"])
+def _signed(bands: int):
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """(id, text) to (id, n_shingles, two hashes of the whole set, table keys)."""
+        for batch in batches:
+            ids, texts = batch.column(0), batch.column(1)
+            for a, b in slices(texts):
+                hashes, of = shingle_hashes(*text_bytes(texts.slice(a, b - a)))
+                sizes, sums = np.zeros(b - a, np.int64), np.zeros((b - a, 2), np.uint64)
+                for i in range(b - a):
+                    own = np.unique(hashes[of[i]: of[i + 1]])
+                    sizes[i] = len(own)
+                    sums[i] = own.sum(), mixed(own).sum()
+                full = np.flatnonzero(sizes)
+                keys = np.zeros((0, bands * bands), np.uint64)
+                if len(full):
+                    keys = _table_keys(_minhashes(hashes, of[:-1][full], bands), bands)
+                at = np.concatenate([[0], np.cumsum(np.where(sizes > 0, bands * bands, 0))]).astype(np.int32)
+                yield pa.RecordBatch.from_arrays([
+                    ids.slice(a, b - a), pa.array(sizes), pa.array(sums[:, 0].view(np.int64)), pa.array(sums[:, 1].view(np.int64)),
+                    pa.ListArray.from_arrays(pa.array(at), pa.array(keys.ravel().view(np.int64)))],
+                    names=["id", "n_shingles", "h1", "h2", "keys"])
+    return sign
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -154,7 +166,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85, id_column: str = "doc_id
     their texts agree, and are reported once per row. Ids must not be null.
     """
     signed = written(docs.select(F.col(id_column).cast("long").alias("id"), text).mapInArrow(
-        _signed, "id long, n_shingles long, h1 long, h2 long, keys array<long>"), "minhash-keys")
+        _signed(bands_for(percent)), "id long, n_shingles long, h1 long, h2 long, keys array<long>"), "minhash-keys")
     full = signed.where("n_shingles > 0")
     same = full.groupBy("n_shingles", "h1", "h2").agg(F.min("id").alias("least"))
     # One document stands for all with the same set.

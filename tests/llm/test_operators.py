@@ -91,6 +91,14 @@ def test_near_duplicates(docs, nothing, texts):
     assert near_duplicates.near_duplicates(nothing).count() == 0
 
 
+@pytest.mark.parametrize("percent", [70, 80, 85, 95, 100])
+def test_tables_miss_no_more_pairs_at_lower_similarities(spark, percent):
+    df = spark.createDataFrame([(1, " ".join(words(1, 50)))], "id long, text string")
+    signed = df.mapInArrow(near_duplicates._signed(near_duplicates.bands_for(percent)), "id long, n_shingles long, h1 long, h2 long, keys array<long>")
+    bands = len(signed.first()["keys"]) ** 0.5
+    assert 1 - (1 - (1 - (percent / 100) ** 2) ** bands) ** 2 <= 1 / 14_000
+
+
 def test_joining_links_compares_all_documents_of_two_blocks():
     import numpy as np
 
