@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.llm import decontamination, language, lines, near_duplicates, packing, private_data, quality, substrings, token_planes, warc
+from eventlens.llm import decontamination, divergence, exact_duplicates, language, lines, near_duplicates, packing, private_data, quality, substrings, token_planes, warc
 from eventlens.llm.shared import read_documents
 
 
@@ -73,3 +73,13 @@ def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Training sequences cut from all documents, with a checksum of each one's ids."""
     pieces = packing.pack(read_documents(spark, sf_dir))
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def exact_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The group of equal texts of every document, and which one stays."""
+    return exact_duplicates.copies(read_documents(spark, sf_dir))
+
+
+def source_divergence(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How far the sources of each language differ, and the words that set each one apart."""
+    return divergence.source_divergence(read_documents(spark, sf_dir))
