@@ -25,7 +25,7 @@ BETWEEN_WORDS = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
 MIN_DOCUMENTS = 10
 TOP_TERMS = 10
 COUNTED_BYTES = 16 << 20  # text counted at once
-SHARD_COUNTS = 1 << 20    # counts in a shard, about
+SHARD_COUNTS = 1 << 16    # counts in a shard, about; more if there are more pairs of sources, of which each shard sums all
 CELLS = 1 << 21           # shares of all sources and some words compared at once
 
 _BILLION = 1_000_000_000
@@ -129,13 +129,13 @@ def source_divergence(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, top_t
     counts = written(term_counts(docs, min_documents), "term-counts")
     found = F.col("term") != ""
     groups = counts.groupBy("lang", "source").agg(F.sum("n").alias("total"))
-    langs = counts.groupBy("lang").agg(F.sum("n").alias("lang_total"), F.count_if(found).alias("counts"))
+    langs = counts.groupBy("lang").agg(F.sum("n").alias("lang_total"), F.count_if(found).alias("counts"), F.count_if(~found).alias("sources"))
     sizes = counts.where(found).groupBy("lang").agg(F.countDistinct("term").alias("terms"))
     langs = langs.join(sizes, "lang", "left").fillna(0, ["terms"])
     shares = counts.join(groups.join(langs, "lang"), ["lang", "source"]).withColumn(
         "share", F.when(F.col("total") + F.col("terms") > 0, _share("n", "total")).otherwise(0))
 
-    n_shards = F.ceil(F.col("counts") / SHARD_COUNTS).cast("int")
+    n_shards = F.ceil(F.col("counts") / F.greatest(F.lit(SHARD_COUNTS), F.col("sources") * F.col("sources"))).cast("int")
     shard = F.when(found, F.array(F.pmod(F.xxhash64("term"), n_shards).cast("int"))).otherwise(F.sequence(F.lit(0), F.greatest(n_shards - 1, F.lit(0))))
     dealt = shares.select("lang", F.explode(shard).alias("shard"), "term", "source", "share")
     sums = dealt.repartition("lang", "shard").sortWithinPartitions("lang", "shard", "term", "source").mapInArrow(

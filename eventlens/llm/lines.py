@@ -1,8 +1,9 @@
-"""Removal of repeated passages: equal lines, runs of lines and paragraphs are found by digest and the earliest stays."""
+"""Removal of repeated passages: equal runs of lines or sentences and equal paragraphs are found by digest, the earliest stays."""
 
 from __future__ import annotations
 
 import hashlib
+import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -13,43 +14,59 @@ from pyspark.sql import functions as F
 MIN_WORDS = 20
 
 
-def units(text: str | None, min_words: int = MIN_WORDS) -> Iterator[tuple[int, int, bytes]]:
-    """(start, end, digest) of each passage of at least `min_words` words that is compared, in code points.
+# A sentence ends with a mark before white space, or with its paragraph.
+_SENTENCE_END = re.compile(r"[.!?](?=\s|\Z)|\n(?=[^\S\n]*\n)")
 
-    These are the shortest run of whole lines from every line on, the shortest one up to every line, and every
-    paragraph. So lines that two texts have in common are covered whatever surrounds them, and a paragraph also when it
-    is wrapped differently. A long line is a run of its own. Words are compared in lower case and with single spaces;
-    lines without words separate paragraphs and count for nothing in a run.
-    """
-    spans, parts, paragraphs, start, apart = [], [], [], 0, True
-    words_to, bytes_to = [0], [0]  # words and bytes of the joined lines before each line
-    for line in (text or "").split("\n"):
-        words = line.split()
-        if words:
-            if apart:
-                paragraphs.append(len(spans))
-            spans.append((start, start + len(line)))
-            parts.append(" ".join(words).lower().encode() + b" ")
-            words_to.append(words_to[-1] + len(words))
-            bytes_to.append(bytes_to[-1] + len(parts[-1]))
-        apart = not words
-        start += len(line) + 1
-    joined, n = b"".join(parts), len(spans)
-    runs = {(a, b) for a, b in zip(paragraphs, [*paragraphs[1:], n]) if words_to[b] - words_to[a] >= min_words}
+
+def _runs(words_to: list[int], min_words: int) -> Iterator[tuple[int, int]]:
+    """The shortest runs of `min_words` words from every piece on and up to every piece, given the words before each."""
     first = 0
-    for end in range(1, n + 1):
-        # Runs from `first` on are long enough for the first time with this line.
+    for end in range(1, len(words_to)):
+        # Runs from `first` on are long enough for the first time with this piece.
         while words_to[end] - words_to[first] >= min_words and first < end:
-            runs.add((first, end))
+            yield first, end
             first += 1
         if first and words_to[end] - words_to[first - 1] >= min_words:
-            runs.add((first - 1, end))
-    for a, b in sorted(runs):
-        yield spans[a][0], spans[b - 1][1], hashlib.blake2b(joined[bytes_to[a]:bytes_to[b] - 1], digest_size=16).digest()
+            yield first - 1, end
+
+
+def units(text: str | None, min_words: int = MIN_WORDS) -> Iterator[tuple[int, int, bytes]]:
+    """(start, end, digest) of each passage of at least `min_words` words that is compared, in code points.
+
+    These are the shortest run of whole lines from every line on, the shortest one up to every line, the same for
+    sentences, and every paragraph. So lines or sentences that two texts have in common are covered whatever surrounds
+    them, in the middle of a line too, and sentences and paragraphs also when they are wrapped differently. Words are
+    compared in lower case and with single spaces; lines without words separate paragraphs.
+    """
+    text, seen = text or "", set()
+    ends = [m.end() for m in _SENTENCE_END.finditer(text)]
+    line_ends = [m.end() for m in re.finditer("\n", text)]
+    for cuts, whole_lines in ((line_ends, True), (ends, False)):
+        spans, parts, paragraphs, apart = [], [], [], True
+        words_to, bytes_to = [0], [0]  # words and bytes of the joined pieces before each piece
+        for start, end in zip([0, *cuts], [*cuts, len(text)]):
+            piece = text[start:end]
+            words = piece.split()
+            if words:
+                if apart:
+                    paragraphs.append(len(spans))
+                spans.append((start, end - piece.endswith("\n")) if whole_lines else (end - len(piece.lstrip()), start + len(piece.rstrip())))
+                parts.append(" ".join(words).lower().encode() + b" ")
+                words_to.append(words_to[-1] + len(words))
+                bytes_to.append(bytes_to[-1] + len(parts[-1]))
+            apart = not words
+        joined, runs = b"".join(parts), set(_runs(words_to, min_words))
+        if whole_lines:
+            runs |= {(a, b) for a, b in zip(paragraphs, [*paragraphs[1:], len(spans)]) if words_to[b] - words_to[a] >= min_words}
+        for a, b in sorted(runs):
+            place = spans[a][0], spans[b - 1][1]
+            if place not in seen:
+                seen.add(place)
+                yield *place, hashlib.blake2b(joined[bytes_to[a]:bytes_to[b] - 1], digest_size=16).digest()
 
 
 def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """(doc_id, start, end, kept_doc_id, kept_start) for every passage of whole lines that repeats an earlier one.
+    """(doc_id, start, end, kept_doc_id, kept_start) for every passage of whole lines or sentences that repeats an earlier one.
 
     Earlier means a smaller doc_id, or a smaller start in the same document. Passages are those of `units`; those of one
     document may overlap. A null text has no lines; repeated rows of one document hold the same places, so none of them

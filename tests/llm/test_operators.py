@@ -252,6 +252,22 @@ def test_passages_in_short_lines(spark):
     assert left[3][0] == texts[3] and left[4][0] == "start\n\n"
 
 
+def test_passages_inside_lines(spark):
+    sentence = lambda seed, n: " ".join(words(seed, n)).capitalize() + "."
+    passage = [sentence(30 + i, 11) for i in range(6)]
+    # Made-up texts: the passage begins within a sentence and has other sentences around it, on one line or wrapped.
+    texts = {i: f"{sentence(40 + i, 9)} So {' '.join(words(50 + i, 3))} {' '.join(passage)} {sentence(60 + i, 30)}" for i in (1, 2)}
+    texts[3] = "Start.\n" + "\n".join(" ".join(passage).split()[:60]).replace("\n", " ", 20) + f"\n{sentence(70, 9)}"
+    texts[4] = f"{sentence(80, 40)} {sentence(81, 19)}"
+    texts[5] = f"{sentence(82, 40)} {sentence(81, 19)}"  # a shorter repeat
+    df = spark.createDataFrame([*texts.items()], "doc_id long, text string")
+    left = by_id(lines.without_repeats(df), "text", "text_places")
+    assert {i: left[i][0] for i in (1, 4, 5)} == {i: texts[i] for i in (1, 4, 5)}
+    assert left[2][0] == texts[2].replace(" ".join(passage[1:]) + " ", "")
+    assert passage[2].split()[3] not in left[3][0] and left[3][0].endswith(sentence(70, 9))
+    assert all("".join(texts[i][a:b] for a, b in places) == text for i, (text, places) in left.items())
+
+
 def test_languages(spark, nothing):
     rng = random.Random(1)
     # Made-up languages from different syllables.
