@@ -120,7 +120,8 @@ def fit(labelled: DataFrame, families: dict[str, str] | None = None, per_languag
     for w in (part_order, order):
         ids = ids.withColumn("_n", F.row_number().over(w)).where(F.col("_n") <= per_language)
     sample = usable.join(F.broadcast(written(ids.select("doc_id").distinct(), "language-sample")), "doc_id", "left_semi")
-    sample = written(sample.select("lang", _shares("text").alias("features")).coalesce(4), "language-features")
+    # Every task of the scan writes its part; only the small table is then read by few tasks, many times.
+    sample = written(sample.select("lang", _shares("text").alias("features")), "language-features").coalesce(4)
     model = LanguageModel()
     for (lang,) in sorted(sample.select("lang").distinct().collect()):
         model.languages.setdefault(families.get(lang, lang), []).append(lang)

@@ -140,7 +140,9 @@ class SpanModel:
 def fit(docs: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> SpanModel | None:
     """Boosted trees and their threshold, or None if the sample has no key or no counterexample."""
     ids = docs.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_documents)
-    sample = propose(docs.select("doc_id", "text").join(F.broadcast(ids.distinct()), "doc_id", "left_semi"))
+    # Every task of the scan writes its part of the sample; only the small table is then searched in few tasks.
+    texts = docs.select("doc_id", "text").join(F.broadcast(ids.distinct()), "doc_id", "left_semi")
+    sample = propose(written(texts, "private-texts"))
     spans = []
     for kind in [*KINDS, *ADDED]:
         one = sample.select("doc_id", F.explode(f"_found.{kind}").alias("x"))
@@ -155,9 +157,12 @@ def fit(docs: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> SpanModel
         all_spans = all_spans.union(one)
     labelled = written(all_spans.coalesce(4), "private-sample")
     half = F.pmod(F.xxhash64("doc_id"), F.lit(2)) == 0
-    training = labelled.where(half).select("label", array_to_vector("f").alias("features"))
-    if training.select("label").distinct().count() < 2:
+    vectors = labelled.select("label", array_to_vector("f").alias("features"), half.alias("half"))
+    labels = vectors.groupBy("label").agg(F.bool_or("half").alias("trained")).collect()
+    if len(labels) < 2:
         return None
+    # A label that only the other half holds is rare; then the trees need all there is of it.
+    training = vectors.where("half") if all(r["trained"] for r in labels) else vectors
     model = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, stepSize=0.3, seed=1).fit(training)
     printed = [[x for x in tree.toDebugString.split("\n")[1:] if x.strip()] for tree in model.trees]
     found = SpanModel([(float(weight), read_tree(lines)) for weight, lines in zip(model.treeWeights, printed)])
