@@ -10,6 +10,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventlens.llm.shared import written
+
 # Shorter passages, such as headings and stock phrases, may repeat.
 MIN_WORDS = 20
 
@@ -82,7 +84,8 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     found = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, "doc_id long, start long, end long, digest binary")
     place = F.struct("doc_id", "start")
     # The least place is taken before the shuffle too, so a line that most documents share costs a row a task.
-    first = found.groupBy("digest").agg(F.min(place).alias("kept"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    # As a table of its own it lets Spark split the rows of such a line in the join.
+    first = written(found.groupBy("digest").agg(F.min(place).alias("kept"), F.count(F.lit(1)).alias("n")).where("n > 1"), "repeated-digests")
     again = found.join(first, "digest").where(~place.eqNullSafe(F.col("kept")))
     return again.select("doc_id", "start", "end", F.col("kept.doc_id").alias("kept_doc_id"), F.col("kept.start").alias("kept_start"))
 
