@@ -170,18 +170,16 @@ def clean_behavior(behavior: DataFrame) -> tuple[DataFrame, DataFrame]:
     return clean, quarantine
 
 
-def hot_items_behind_watermark(behavior: DataFrame, size: str = HOUR, n: int = 3) -> DataFrame:
-    """Top `n` items per hour as a zero-delay stream in arrival order would finalize them.
+def views_before_ranking(behavior: DataFrame, reached: int | None = None, size: str = HOUR) -> DataFrame:
+    """Page views (seq, item_id, window_start, window_end) that arrive before their hour is ranked.
 
-    A page view is dropped when any earlier arrival (smaller `seq`, any behaviour, with a time) already had a time at
-    or after the end of the view's hour: by then the hour had been ranked. The global running maximum of time in
-    arrival order comes from `ordering.max_before`.
+    An hour is ranked as soon as any row, of any behaviour, has a time at or after its end. Rows arrive in the order of
+    `seq`; `reached` is the largest time, in microseconds, of the rows before these.
     """
     from eventlens.operators.ordering import max_before
 
     rows = behavior.where(F.col("ts").isNotNull()).dropDuplicates(["seq"]).select("seq", "ts", "item_id", "behavior")
     marked = _hour(max_before(rows, [], ["seq"], F.col("ts"), "_seen", spread=behavior), size)
-    kept = marked.where((normalized("behavior") == "pv") & F.col("item_id").isNotNull()
-                        & (F.col("_seen").isNull() | (F.col("_seen") < F.col("window_end"))))
-    counts = kept.groupBy("item_id", "window_start", "window_end").agg(F.count(F.lit(1)).alias("views"))
-    return top_items(counts, n)
+    seen = F.greatest("_seen", F.timestamp_micros(F.lit(reached).cast("long")))
+    kept = marked.where((normalized("behavior") == "pv") & F.col("item_id").isNotNull() & F.coalesce(seen < F.col("window_end"), F.lit(True)))
+    return kept.select("seq", "item_id", "window_start", "window_end")

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from eventlens.session import scratch_path
+from eventlens.sinks.tables import stored
 from eventlens.sources import cdc
 from eventlens.streaming import cdc_upsert
+from eventlens.streaming.common import finish, landing_table
 from eventlens.tables import read_table
 
 
@@ -52,7 +56,7 @@ WHERE e.log_offset NOT IN (SELECT log_offset FROM v)
 
 def cdc_materialize(spark: SparkSession, tables: str) -> DataFrame:
     """Current contents of `accounts`: last change per id wins, deletes remove rows."""
-    return cdc.materialize(cdc_envelope_parse(spark, tables))
+    return stored(cdc.materialize(cdc_envelope_parse(spark, tables)), "accounts")
 
 
 CDC_MATERIALIZE_SQL = f"""
@@ -68,10 +72,7 @@ def account_history(spark: SparkSession, tables: str) -> DataFrame:
 
     Readers of the present contents open only the current part; point-in-time lookups read both.
     """
-    path = scratch_path(spark, "account-history")
-    versions = cdc.history(cdc_envelope_parse(spark, tables))
-    versions.write.partitionBy("is_current").parquet(path)
-    return spark.read.schema(versions.schema).parquet(path)
+    return stored(cdc.history(cdc_envelope_parse(spark, tables)), "account-history", "is_current")
 
 
 ACCOUNT_HISTORY_SQL = f"""
@@ -97,15 +98,11 @@ SELECT id, name, CAST(sum(w) AS BIGINT) AS copies FROM s GROUP BY id, name HAVIN
 
 
 def cdc_upsert_stream(spark: SparkSession, tables: str) -> DataFrame:
-    """Final target contents of the continuous upsert, computed as one merge of all changes into an empty table.
-
-    The streaming job (`eventlens.streaming.cdc_upsert.start`) reaches the same contents batch by batch.
-    """
-    from pyspark.sql import functions as F
-
-    empty = spark.createDataFrame([], cdc_upsert.TARGET)
-    merged = cdc_upsert.merge_changes(empty, cdc_envelope_parse(spark, tables))
-    return merged.where(~F.col("deleted")).select("id", "name")
+    """Contents of the target table after the change stream has been merged into it, batch by batch."""
+    root = scratch_path(spark, "accounts-upsert")
+    target, progress = os.path.join(root, "table"), os.path.join(root, "progress")
+    finish(cdc_upsert.start(spark, landing_table(tables, "change_envelopes"), target, progress))
+    return cdc_upsert.read_target(spark, target)
 
 
 CDC_UPSERT_STREAM_SQL = CDC_MATERIALIZE_SQL

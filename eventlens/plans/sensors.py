@@ -6,10 +6,16 @@ over tables of the same names; the test suite runs them on DuckDB and compares.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.operators import alerts, lateness, rolling, transforms, windows
+from eventlens.session import scratch_path
+from eventlens.sinks.tables import stored
+from eventlens.streaming import ingest
+from eventlens.streaming.common import finish, landing_table
 from eventlens.tables import read_table
 
 
@@ -124,13 +130,12 @@ SELECT seq, sensor_id, sensor_id || ' is firing!' AS message, ts FROM fa WHERE l
 
 def sensor_alert_feed(spark: SparkSession, tables: str) -> DataFrame:
     """Jump and fire alerts counted per sensor, UTC day and kind."""
-    events = alerts.alert_events(_readings(spark, tables), read_table(spark, tables, "smoke_levels"))
-    return alerts.alert_counts(events)
+    return alerts.alert_counts(sensor_alert_events(spark, tables))
 
 
 def sensor_alert_events(spark: SparkSession, tables: str) -> DataFrame:
-    """The individual alerts behind the feed, one row per alert."""
-    return alerts.alert_events(_readings(spark, tables), read_table(spark, tables, "smoke_levels"))
+    """The table of individual alerts behind the feed, one row per alert."""
+    return stored(alerts.alert_events(_readings(spark, tables), read_table(spark, tables, "smoke_levels")), "sensor-alerts")
 
 
 SENSOR_ALERT_FEED_SQL = f"""
@@ -165,8 +170,8 @@ SELECT seq, sensor_id, ts, watermark, coalesce(ts < watermark, false) AS is_late
 
 
 def late_row_routing(spark: SparkSession, tables: str) -> DataFrame:
-    """Each reading routed 'late' or 'on_time' by its zero-delay watermark; nothing is dropped."""
-    return lateness.route_late_rows(_readings(spark, tables), delay_ms=0)
+    """Each reading routed 'late' or 'on_time' by its zero-delay watermark, into an output of its own; nothing is dropped."""
+    return stored(lateness.route_late_rows(_readings(spark, tables), delay_ms=0), "readings-by-lateness", "route")
 
 
 LATE_ROW_ROUTING_SQL = f"""
@@ -349,9 +354,9 @@ SELECT sensor_id, seq, avg_temp FROM w WHERE n % 2 = 0
 
 
 def temperature_routing(spark: SparkSession, tables: str) -> DataFrame:
-    """Readings routed 'high' above 30 degrees, 'low' otherwise."""
+    """Readings routed 'high' above 30 degrees, 'low' otherwise, each route into an output of its own."""
     r = _readings(spark, tables).select("seq", "sensor_id", "temperature")
-    return transforms.route_by_threshold(r, "temperature", 30.0)
+    return stored(transforms.route_by_threshold(r, "temperature", 30.0), "readings-by-temperature", "route")
 
 
 TEMPERATURE_ROUTING_SQL = """
@@ -405,13 +410,14 @@ UNION ALL SELECT 'smoke', seq, ts, NULL, NULL, level FROM smoke_levels
 
 def sensor_line_ingest(spark: SparkSession, tables: str) -> DataFrame:
     """Landed sensor lines parsed into typed readings; invalid lines go to `sensor_line_quarantine`."""
-    return transforms.valid_lines(_parsed_lines(spark, tables)).select("seq", "sensor_id", "ts", "temperature")
+    valid = transforms.valid_lines(_parsed_lines(spark, tables)).select("seq", "sensor_id", "ts", "temperature")
+    return stored(valid, "line-readings")
 
 
 def sensor_line_quarantine(spark: SparkSession, tables: str) -> DataFrame:
     """Landed lines that do not parse, with the first failed check."""
-    return transforms.invalid_lines(_parsed_lines(spark, tables)).select("seq", "file_name", "line_no", "line",
-                                                                         "reason")
+    invalid = transforms.invalid_lines(_parsed_lines(spark, tables)).select("seq", "file_name", "line_no", "line", "reason")
+    return stored(invalid, "line-quarantine")
 
 
 SENSOR_LINE_INGEST_SQL = f"""
@@ -437,8 +443,10 @@ SELECT * FROM r WHERE reason IS NOT NULL
 
 def resumable_sensor_ingest(spark: SparkSession, tables: str) -> DataFrame:
     """The landed table of the resumable ingest: one row per valid line with its source file."""
-    return transforms.valid_lines(_parsed_lines(spark, tables)).select("seq", "sensor_id", "ts", "temperature",
-                                                                       "file_name")
+    root = scratch_path(spark, "resumable-ingest")
+    target, quarantine, progress = (os.path.join(root, n) for n in ("landed", "quarantine", "progress"))
+    finish(*ingest.start(spark, landing_table(tables, "sensor_lines"), target, quarantine, progress))
+    return ingest.read_landed(spark, target)
 
 
 RESUMABLE_SENSOR_INGEST_SQL = f"""

@@ -6,9 +6,15 @@ state the same results in plain SQL over tables of the same names; the test suit
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from eventlens.operators import traffic
+from eventlens.session import scratch_path
+from eventlens.sinks.tables import stored
+from eventlens.streaming import hot_items
+from eventlens.streaming.common import finish, landing_table
 from eventlens.tables import read_table
 
 # Shared SQL fragments: normalized behaviour and the epoch-aligned UTC hour of `ts`.
@@ -20,8 +26,8 @@ _PV = f"""pv AS (
 
 
 def hot_items_hourly(spark: SparkSession, tables: str) -> DataFrame:
-    """The three most viewed items of each event-time hour, with views and rank."""
-    return traffic.hot_items(read_table(spark, tables, "user_behavior"))
+    """The three most viewed items of each event-time hour, with views and rank, stored as a table."""
+    return stored(traffic.hot_items(read_table(spark, tables, "user_behavior")), "hot-items")
 
 
 HOT_ITEMS_HOURLY_SQL = f"""
@@ -34,8 +40,11 @@ FROM ranked WHERE rank <= 3
 
 
 def hot_items_stream(spark: SparkSession, tables: str) -> DataFrame:
-    """Final rankings of the streaming hourly top items: views behind the zero-delay watermark are dropped."""
-    return traffic.hot_items_behind_watermark(read_table(spark, tables, "user_behavior"))
+    """Final rankings of the streaming hourly top items: views that come after their hour was ranked are dropped."""
+    root = scratch_path(spark, "hot-items-stream")
+    target, progress = os.path.join(root, "tables"), os.path.join(root, "progress")
+    finish(hot_items.start(spark, landing_table(tables, "user_behavior"), target, progress))
+    return hot_items.read_rankings(spark, target, ended=True)
 
 
 HOT_ITEMS_STREAM_SQL = f"""
@@ -112,8 +121,8 @@ def unique_visitors_hourly_approx(spark: SparkSession, tables: str) -> DataFrame
 
 
 def hourly_visitor_sketches(spark: SparkSession, tables: str) -> DataFrame:
-    """One stored HyperLogLog sketch of page-view users per UTC hour."""
-    return traffic.visitor_sketches(read_table(spark, tables, "user_behavior"))
+    """One HyperLogLog sketch of page-view users per UTC hour, stored as a table."""
+    return stored(traffic.visitor_sketches(read_table(spark, tables, "user_behavior")), "visitor-sketches")
 
 
 def unique_visitors_daily_from_sketches(spark: SparkSession, tables: str) -> DataFrame:
@@ -150,7 +159,7 @@ FROM pv WHERE category_id IS NOT NULL GROUP BY 1, 2
 
 def hourly_traffic_report(spark: SparkSession, tables: str) -> DataFrame:
     """Per hour: page views, distinct visitors, and the most viewed item with its views."""
-    return traffic.traffic_report(read_table(spark, tables, "user_behavior"))
+    return stored(traffic.traffic_report(read_table(spark, tables, "user_behavior")), "traffic-report")
 
 
 HOURLY_TRAFFIC_REPORT_SQL = f"""
@@ -182,15 +191,15 @@ FROM m GROUP BY 1, 2
 
 
 def behavior_clean_load(spark: SparkSession, tables: str) -> DataFrame:
-    """Validated, typed, de-duplicated behaviour rows with their UTC event date."""
+    """Validated, typed, de-duplicated behaviour rows, loaded by UTC event date; `behavior_quarantine` has the others."""
     clean, _ = traffic.clean_behavior(read_table(spark, tables, "user_behavior"))
-    return clean
+    return stored(clean, "clean-behavior", "event_date")
 
 
 def behavior_quarantine(spark: SparkSession, tables: str) -> DataFrame:
     """Behaviour rows failing validation, once per seq, with the first failed check."""
     _, bad = traffic.clean_behavior(read_table(spark, tables, "user_behavior"))
-    return bad
+    return stored(bad, "behavior-quarantine")
 
 
 BEHAVIOR_QUARANTINE_SQL = f"""

@@ -1,4 +1,4 @@
-"""Result tables in folders: plain results, day-partitioned loads, routed outputs, and lineage cuts.
+"""Result tables in folders: stored results, day-partitioned loads and routed outputs.
 
 Writes replace what they own: a day-partitioned load overwrites only the days present in its input (dynamic
 partition overwrite), so rerunning a day replaces that day and never duplicates it.
@@ -11,9 +11,15 @@ from pyspark.sql import DataFrame
 from eventlens.session import scratch_path
 
 
-def write_result(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write a result table as Parquet."""
-    df.write.mode(mode).parquet(path)
+def stored(df: DataFrame, name: str, *partition_by: str) -> DataFrame:
+    """Write `df` as a table in a fresh folder below the shared checkpoint folder, and read the table.
+
+    Readers that filter by the columns in `partition_by` open only the matching parts.
+    """
+    path = scratch_path(df.sparkSession, name)
+    writer = df.write.partitionBy(*partition_by) if partition_by else df.write
+    writer.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def write_by_day(df: DataFrame, path: str, day_col: str = "event_date") -> None:
@@ -24,19 +30,3 @@ def write_by_day(df: DataFrame, path: str, day_col: str = "event_date") -> None:
 def write_routes(df: DataFrame, path: str, route_col: str = "route") -> None:
     """Write each route to its own folder `path/<route_col>=<value>`."""
     df.write.mode("overwrite").partitionBy(route_col).parquet(path)
-
-
-def write_side_output(df: DataFrame, path: str, route_col: str, route: str) -> None:
-    """Write only the rows of one route, for example the late rows, to their own folder."""
-    df.where(df[route_col] == route).drop(route_col).write.mode("overwrite").parquet(path)
-
-
-def cut_lineage(df: DataFrame, name: str) -> DataFrame:
-    """Materialize `df` under the session's shared checkpoint folder and read it back.
-
-    Later stages then restart from the written files instead of recomputing the whole plan when an executor is
-    lost.
-    """
-    path = scratch_path(df.sparkSession, name)
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)

@@ -28,7 +28,8 @@ def _parsed(envelopes: DataFrame) -> DataFrame:
     once = envelopes.dropDuplicates(["log_offset"]).where(F.col("payload").isNotNull())
     # The parser stops after the first value of a text. Inside brackets the whole text must parse, as one element.
     inside = F.concat(F.lit("["), F.col("payload"), F.lit("]"))
-    found = F.from_json(inside, T.ArrayType(ENVELOPE), {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
+    strict = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    found = F.from_json(inside, T.ArrayType(ENVELOPE), strict)
     env = F.when(F.size(found) == 1, F.get(found, F.lit(0)))
     return once.select("log_offset", "topic_part", "payload", env.alias("e"))
 

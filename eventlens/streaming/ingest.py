@@ -38,8 +38,4 @@ def start(spark: SparkSession, source: str, target: str, quarantine: str, checkp
 
 
 def read_landed(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(target)
-
-
-def add_day(df: DataFrame) -> DataFrame:
-    return df.withColumn("d", F.to_date("ts"))
+    return spark.read.schema("seq long, sensor_id string, ts timestamp, temperature double, file_name string").parquet(target)

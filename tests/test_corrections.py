@@ -12,7 +12,8 @@ from eventlens.sources import cdc
 
 GOOD = '{"before": null, "after": {"id": 1, "name": "n"}, "op": "c", "ts_ms": 1, "source": {"lsn": 1}}'
 # Deliberately corrupted payloads, made up for this test.
-BAD = [GOOD + " x", GOOD + GOOD, GOOD + "," + GOOD, GOOD.replace('"', "'"), GOOD[:-5], "[" + GOOD + "]", "5", "", "null"]
+BAD = [GOOD + " x", GOOD + GOOD, GOOD + "," + GOOD, GOOD.replace('"', "'"), GOOD[:-5], "[" + GOOD + "]", "5", "", "null",
+       *[GOOD.replace('"n"', x) for x in ("NaN", "Infinity", "-Infinity", "+INF")], GOOD.replace("ts_ms\": 1", "ts_ms\": NaN")]
 
 
 def test_only_whole_objects_are_changes(spark):

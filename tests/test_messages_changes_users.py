@@ -67,11 +67,12 @@ def test_every_envelope_is_parsed_or_quarantined(spark):
 
 def test_dictionary_of_any_size(spark):
     # Made-up terms and messages; one message is longer than a block and holds its term across a block's end.
+    from eventlens.functions.matching import BLOCK_CHARS
     from eventlens.operators import text
 
     terms = spark.range(100_001).select(F.format_string("w%06d", "id").alias("term"), F.timestamp_seconds(F.lit(0)).alias("added_at"))
-    rows = [(1, "a w100000 b"), (2, "w10000"), (3, "." * (text.BLOCK_CHARS - 3) + "w000007"), (4, None), (5, "")]
+    rows = [(1, "a w100000 b"), (2, "w10000"), (3, "." * (BLOCK_CHARS - 3) + "w000007"), (4, None), (5, "")]
     m = spark.createDataFrame(rows, "seq long, text string").withColumn("ts", F.timestamp_seconds(F.lit(1)))
     assert sorted(r["seq"] for r in text.whitelist(m, terms).collect()) == [1, 3]
     hits = {(r["seq"], r["pos"], r["term"]) for r in text.dictionary_hits(m, terms).collect()}
-    assert hits == {(1, 2, "w100000"), (3, text.BLOCK_CHARS - 3, "w000007")}
+    assert hits == {(1, 2, "w100000"), (3, BLOCK_CHARS - 3, "w000007")}

@@ -2,30 +2,16 @@
 
 from __future__ import annotations
 
-import glob
 import os
 
+from landing import land
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.plans import changes, sensors, traffic
 from eventlens.streaming import cdc_upsert, hot_items, ingest
 from eventlens.tables import read_table
-from sqlcheck import rows_of, same_bags
-
-
-def land(df: DataFrame, folder: str, order: str, parts: int, first: int = 0) -> None:
-    """Write `df` into `folder` as `parts` Parquet files, split into ranges of `order`, one file per range."""
-    lo, hi = df.agg(F.min(order), F.max(order)).first()
-    width = (hi - lo) // parts + 1
-    staging = folder + "-staging"
-    for b in range(parts):
-        part = df.where((F.col(order) >= lo + b * width) & (F.col(order) < lo + (b + 1) * width))
-        out = os.path.join(staging, f"b{first + b:03d}")
-        part.coalesce(1).write.mode("overwrite").parquet(out)
-        for f in glob.glob(os.path.join(out, "*.parquet")):
-            os.makedirs(folder, exist_ok=True)
-            os.replace(f, os.path.join(folder, f"b{first + b:03d}.parquet"))
+from sqlcheck import assert_same, rows_of, same_bags
 
 
 def same(a: DataFrame, b: DataFrame) -> bool:
@@ -82,19 +68,17 @@ def test_resumable_ingest_lands_each_line_once(spark, small_dir, scratch_dir):
     assert same(spark.read.parquet(bad), sensors.sensor_line_quarantine(spark, small_dir))
 
 
-def test_hot_items_stream_ranks_each_closed_hour_once(spark, small_dir, scratch_dir):
-    source, sink, ck = (os.path.join(scratch_dir, n) for n in ("src", "sink", "ck"))
+def test_hot_items_stream_ranks_each_hour_once(spark, small_dir, scratch_dir):
+    source, target, ck = (os.path.join(scratch_dir, n) for n in ("src", "target", "ck"))
     behavior = read_table(spark, small_dir, "user_behavior")
-    land(behavior, source, "seq", 1)
-    run(hot_items.start(spark, source, sink, ck))
-    got = hot_items.read_rankings(spark, sink)
-    # One micro-batch holds every row, so none is late; an hour is ranked once event time has passed its end.
-    max_ts = behavior.agg(F.max("ts")).first()[0]
-    expected = traffic.hot_items_hourly(spark, small_dir).where(F.col("window_end") <= F.lit(max_ts))
-    assert expected.count() > 0
-    assert same(got, expected)
-    run(hot_items.start(spark, source, sink, ck))
-    assert same(hot_items.read_rankings(spark, sink), expected)
+    cut = behavior.agg(F.percentile_approx("seq", 0.5)).first()[0]
+    land(behavior.where(F.col("seq") <= cut), source, "seq", 2)
+    run(hot_items.start(spark, source, target, ck))
+    land(behavior.where(F.col("seq") > cut), source, "seq", 1, first=2)
+    run(hot_items.start(spark, source, target, ck))
+    assert_same(hot_items.read_rankings(spark, target, ended=True), small_dir, traffic.HOT_ITEMS_STREAM_SQL)
+    final = hot_items.read_rankings(spark, target)
+    assert final.where(F.col("window_end") > F.lit(behavior.agg(F.max("ts")).first()[0])).count() == 0
 
 
 def test_hot_items_stream_counts_late_views_of_open_hours(spark, scratch_dir):
