@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from eventlens.functions.expressions import strip_blanks, utc_date
-from eventlens.operators import fold, ordering
+from eventlens.operators import ordering
+from eventlens.operators.spacing import spaced
 
 
 def jump_alerts(readings: DataFrame, key: str = "sensor_id", value: str = "temperature", threshold: float = 10.0,
@@ -51,36 +51,34 @@ def silences(readings: DataFrame, key: str = "sensor_id", clock: str = "arrival_
                                                       F.col(clock).alias("silent_until"), whole_ms.alias("silence_ms"))
 
 
-def _rising(readings: DataFrame, key: str, value: str, duration_ms: int, first_arms: bool) -> DataFrame:
-    """Rising alerts per key, run independently on the stretches of rows between falls.
+# The value that a first reading is compared with if it may start an alert: the smallest positive double.
+SMALLEST_POSITIVE_DOUBLE = 5e-324
 
-    After a falling reading the processor is always disarmed with that reading as its last value, whatever came
-    before; so the rows of a key split, after each fall, into segments that run on their own. The previous value
-    comes from a chunked `lag` and the segment number from a chunked running count of falls, so a key with very
-    many rows is spread over many tasks as long as it ever falls.
-    """
-    rows = fold.to_micros(readings.where(F.col(value).isNotNull()).select(key, "seq", "arrival_ts", value),
-                          "arrival_ts")
 
-    def compute(d: DataFrame, w) -> DataFrame:
-        return d.withColumn("_last", F.lag(value).over(w))
+def _rising(readings: DataFrame, key: str, value: str, duration_ms: int, first_arms: bool) -> DataFrame:
+    """Rising alerts per key: `key, armed_seq, alert_ts`.
 
+    A rise sets a deadline if none is set, and a fall before the deadline lifts it. After a fall all starts anew, so each
+    stretch up to a fall stands alone; in it, deadlines are set by rises at least `duration_ms` apart. Previous values and
+    the numbers of the stretches are computed in chunks, and so is the choice of rises, so a busy key is spread over many
+    tasks, whether it ever falls or not.
+    """
+    rows = readings.where(F.col(value).isNotNull()).select(key, "seq", F.unix_micros("arrival_ts").alias("at"), value)
     ko = ordering.KeyedOrder(rows, [key], ["seq"])
-    rows = ko.neighbors(compute, 1, finish=False)
-    # The first reading compares with the smallest positive double when it may arm, and is a baseline otherwise.
-    first = F.lit(fold.SMALLEST_POSITIVE_DOUBLE) if first_arms else F.lit(None).cast("double")
+    rows = ko.neighbors(lambda d, w: d.withColumn("_last", F.lag(value).over(w)), 1, finish=False)
+    first = F.lit(SMALLEST_POSITIVE_DOUBLE) if first_arms else F.lit(None).cast("double")
     last = F.coalesce(F.col("_last"), first)
-    rows = (rows.withColumn("_rise", F.coalesce(F.col(value) > last, F.lit(False)))
-            .withColumn("_fall", F.coalesce(F.col(value) < last, F.lit(False))))
-    rows = ko.reuse(rows).running([("_seg", "sum", F.col("_fall").cast("long"))], exclusive=True)
-    rows = rows.select(key, F.coalesce(F.col("_seg"), F.lit(0)).alias("_seg"), "seq", "arrival_ts", "_rise",
-                       "_fall")
-    schema = T.StructType([T.StructField(key, T.StringType()), T.StructField("armed_seq", T.LongType()),
-                           T.StructField("alert_us", T.LongType())])
-    duration_us = duration_ms * 1000
-    out = fold.process_keyed(rows, [key, "_seg"], ["seq"], lambda: fold.RisingSegment(duration_us), schema,
-                             clock="arrival_ts")
-    return out.select(key, "armed_seq", F.timestamp_micros("alert_us").alias("alert_ts"))
+    rows = rows.withColumns({"_rise": F.coalesce(F.col(value) > last, F.lit(False)), "_fall": F.coalesce(F.col(value) < last, F.lit(False))})
+    # A fall is the last row of its stretch.
+    rows = ko.reuse(rows).running([("_stretch", "sum", F.col("_fall").cast("long"))], exclusive=True)
+    rows = rows.select(key, F.coalesce("_stretch", F.lit(0)).alias("_stretch"), "seq", "at", "_rise", "_fall")
+
+    duration = duration_ms * 1000
+    armed = spaced(rows.where("_rise").select(key, "_stretch", "seq", "at"), [key, "_stretch"], "at", duration)
+    falls = rows.where("_fall").select(F.col(key).alias("_key"), F.col("_stretch").alias("_ended"), F.col("at").alias("_fell"))
+    ended = armed.join(falls, F.col(key).eqNullSafe(F.col("_key")) & (F.col("_stretch") == F.col("_ended")), "left")
+    return ended.where(F.col("_fell").isNull() | (F.col("_fell") >= F.col("at") + duration)).select(
+        key, F.col("seq").alias("armed_seq"), F.timestamp_micros(F.col("at") + duration).alias("alert_ts"))
 
 
 def rising_alerts(readings: DataFrame, key: str = "sensor_id", value: str = "temperature",
@@ -96,19 +94,19 @@ def rising_alerts_from_baseline(readings: DataFrame, key: str = "sensor_id", val
     return _rising(readings, key, value, duration_ms, first_arms=False)
 
 
-class _PeriodicRows(fold.PeriodicTotal):
-    def process(self, key, row, state, emit):
-        super().process(key, (row[1], row[2]), state, emit)
-
-
 def periodic_total(readings: DataFrame, key: str = "sensor_id", period_ms: int = 10_000) -> DataFrame:
-    """Every `period_ms` of arrival time after activity, the key's cumulative row count; idle keys stay silent."""
-    rows = fold.to_micros(readings.select(key, "seq", "arrival_ts"), "arrival_ts")
-    schema = T.StructType([T.StructField(key, T.StringType()), T.StructField("fire_us", T.LongType()),
-                           T.StructField("total", T.LongType())])
-    period_us = period_ms * 1000
-    out = fold.process_keyed(rows, [key], ["seq"], lambda: _PeriodicRows(period_us), schema, clock="arrival_ts")
-    return out.select(key, F.timestamp_micros("fire_us").alias("fire_ts"), "total")
+    """Every `period_ms` of arrival time after activity, the key's cumulative row count; idle keys stay silent.
+
+    The first row after a report starts the next period, so a report counts the rows before that one.
+    """
+    rows = readings.select(key, "seq", F.unix_micros("arrival_ts").alias("at"))
+    numbered = ordering.running(rows, [key], ["seq"], [("_n", "count", F.lit(1))])
+    starts = spaced(numbered, [key], "at", period_ms * 1000)
+    following = ordering.with_neighbors(starts, [key], ["seq"], lambda d, w: d.withColumn("_next", F.lead("_n").over(w)), 1)
+    counts = rows.groupBy(F.col(key).alias("_key")).agg(F.count(F.lit(1)).alias("_all"))
+    total = F.coalesce(F.col("_next") - 1, F.col("_all"))
+    return following.join(counts, F.col(key).eqNullSafe(F.col("_key"))).select(
+        key, F.timestamp_micros(F.col("at") + period_ms * 1000).alias("fire_ts"), total.alias("total"))
 
 
 def followups(readings: DataFrame, key: str = "sensor_id", clock: str = "ts", delay_ms: int = 5000) -> DataFrame:

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.expressions import double_text
 from eventlens.operators.alerts import silences
-from eventlens.operators.fold import KeyState
 from eventlens.sources import cdc
 
 GOOD = '{"before": null, "after": {"id": 1, "name": "n"}, "op": "c", "ts_ms": 1, "source": {"lsn": 1}}'
@@ -37,11 +36,3 @@ def test_sensor_that_stops_for_good_is_reported(spark):
     rows = spark.createDataFrame([(1, "a", 0), (2, "b", 1), (3, "b", 9), (4, "b", 18), (5, "b", 25)], "seq long, sensor_id string, s long")
     got = silences(rows.withColumn("arrival_ts", F.timestamp_seconds("s"))).collect()
     assert [(r["sensor_id"], r["silence_ms"]) for r in got] == [("a", 25_000)]
-
-
-def test_a_deleted_timer_can_be_set_again():
-    state = KeyState()
-    state.register_timer(5)
-    state.delete_timer(5)
-    state.register_timer(5)
-    assert state.pending_timers() == [5]

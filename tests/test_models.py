@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import os
+import random
 from collections import Counter, defaultdict
 
 import duckdb
 import pytest
+from landing import land
 from pyspark.sql import functions as F
 
 from eventlens.operators import alerts, text
+from eventlens.operators.spacing import spaced
 from eventlens.plans import custom, messages, sensors, traffic
+from eventlens.streaming.common import finish
 
 MIN_POS = 5e-324
 
@@ -182,35 +187,31 @@ def test_task_resource_opened_once_per_task(spark, small_dir):
     assert {r["task_index"] for r in rows} <= set(range(df.rdd.getNumPartitions()))
 
 
-def band_model(rows):
-    out = set()
-    by = defaultdict(list)
-    for r in rows:
-        by[r[0]].append(r)
-    for sensor, rs in by.items():
-        rs.sort(key=lambda r: r[1])
-        count, recent, bands, deadline = 0, [], Counter(), None
-
-        def fire(at):
-            top = max(bands.items(), key=lambda kv: (kv[1], -kv[0]))[0] if bands else None
-            out.add((sensor, at, count, max(recent) if recent else None, top))
-
-        for _, _, now, t in rs:
-            if deadline is not None and deadline <= now:
-                fire(deadline)
-                deadline = None
-            count += 1
-            if t is not None:
-                recent = (recent + [t])[-3:]
-                bands[int(t // 10) * 10] += 1
-            if deadline is None:
-                deadline = now + 60_000_000
-        if deadline is not None:
-            fire(deadline)
-    return out
-
-
-def test_keyed_processor_matches_model(spark, mid_dir):
-    got = _collect(custom.user_keyed_processor(spark, mid_dir), "sensor_id", "report_ts", "readings", "recent_max",
-                   "common_band")
-    assert got == band_model(_readings(mid_dir))
+def test_keyed_processor_keeps_its_state_over_a_restart(spark, scratch_dir):
+    source, target, progress = (os.path.join(scratch_dir, n) for n in ("source", "target", "progress"))
+    # Made-up readings: (seq, sensor, temperature, second of arrival).
+    batches = [[(1, "a", 11.0, 0), (2, "a", 25.0, 10), (3, "b", None, 20)], [(4, "a", 27.0, 50), (5, "c", 5.0, 70)],
+               [(6, "a", 1.0, 90), (7, "c", 6.0, 100)], [(8, "c", -3.0, 400)]]
+    for i, batch in enumerate(batches):
+        rows = spark.createDataFrame(batch, "seq long, sensor_id string, temperature double, at long")
+        ts = F.timestamp_seconds("at")
+        land(rows.select("seq", "sensor_id", "temperature", ts.alias("ts"), ts.alias("arrival_ts")), source, "seq", 1, first=i)
+        finish(custom.start_band_reports(spark, source, target, progress))
+    got = {(r["sensor_id"], int(r["report_ts"].timestamp())): (r["readings"], r["recent_max"], r["common_band"]) for r in spark.read.parquet(target).collect()}
+    assert got == {("a", 60): (3, 27.0, 20), ("b", 80): (1, None, None), ("a", 150): (4, 27.0, 20), ("c", 130): (3, 6.0, 0)}
+
+
+@pytest.mark.parametrize("gap", [1, 7, 60])
+def test_spaced_rows_match_a_plain_choice(spark, tiny_chunks, gap):
+    rng = random.Random(gap)
+    times = {key: sorted(rng.randrange(n) for _ in range(n // 2)) for key, n in (("busy", 900), ("idle", 40), (None, 200))}
+    rows = [(key, i, t) for key, ts in times.items() for i, t in enumerate(ts)]
+    expected = set()
+    for key, ts in times.items():
+        free = -1
+        for i, t in enumerate(ts):
+            if t >= free:
+                expected.add((key, i, t))
+                free = t + gap
+    got = spaced(spark.createDataFrame(rows, "key string, seq long, at long").repartition(3), ["key"], "at", gap)
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(expected, key=str)
