@@ -1,7 +1,7 @@
 """Relational upsert sink: update a row by key when present, insert it otherwise.
 
 Each call reduces its input to the newest row per key, writes that to a staging table in parallel, and applies
-it with one `MERGE` statement. The target keeps the `seq` of the change it holds and only takes newer ones, so
+it with one statement, `MERGE` or MySQL's `INSERT ... ON DUPLICATE KEY UPDATE`. The target keeps the `seq` of the change it holds and only takes newer ones, so
 replaying input, or applying batches out of order, leaves the table unchanged.
 """
 
@@ -49,22 +49,30 @@ def jdbc_upsert(df: DataFrame, url: str, table: str, key: str, values: list[str]
     if column_types:
         writer = writer.option("createTableColumnTypes", column_types)
     writer.jdbc(url, staging)
-    q = _quote
-    sets = ", ".join(f"{q(v)} = s.{q(v)}" for v in [*values, order])
-    cols = ", ".join(q(c) for c in [key, *values, order])
-    vals = ", ".join(f"s.{q(c)}" for c in [key, *values, order])
-    merge = (f"MERGE INTO {table} t USING {staging} s ON t.{q(key)} = s.{q(key)} "
-             f"WHEN MATCHED AND s.{q(order)} > t.{q(order)} THEN UPDATE SET {sets} "
-             f"WHEN NOT MATCHED THEN INSERT ({cols}) VALUES ({vals})")
+    merge = upsert_statement(url, table, staging, key, values, order)
     try:
         _execute(spark_of(df), url, [merge], props)
     finally:
         _execute(spark_of(df), url, [f"DROP TABLE {staging}"], props)
 
 
-def _quote(name: str) -> str:
-    """ANSI-quoted identifier, matching the quoted column names Spark gives the tables it creates."""
-    return f'"{name}"'
+def upsert_statement(url: str, table: str, staging: str, key: str, values: list[str], order: str) -> str:
+    """One statement that updates or inserts the rows of `staging` where they are newer, in the dialect of the URL.
+
+    MySQL has no MERGE, and it assigns columns from left to right, so `order` comes last. There `key` must be unique.
+    """
+    mysql = url.startswith(("jdbc:mysql:", "jdbc:mariadb:"))
+    q = (lambda name: f"`{name}`") if mysql else (lambda name: f'"{name}"')  # as Spark names the columns it creates
+    columns = [key, *values, order]
+    if mysql:
+        newer = f"s.{q(order)} > {table}.{q(order)}"
+        sets = ", ".join(f"{q(v)} = IF({newer}, s.{q(v)}, {table}.{q(v)})" for v in [*values, order])
+        return (f"INSERT INTO {table} ({', '.join(map(q, columns))}) SELECT {', '.join(f's.{q(c)}' for c in columns)} FROM {staging} s "
+                f"ON DUPLICATE KEY UPDATE {sets}")
+    sets = ", ".join(f"{q(v)} = s.{q(v)}" for v in [*values, order])
+    return (f"MERGE INTO {table} t USING {staging} s ON t.{q(key)} = s.{q(key)} "
+            f"WHEN MATCHED AND s.{q(order)} > t.{q(order)} THEN UPDATE SET {sets} "
+            f"WHEN NOT MATCHED THEN INSERT ({', '.join(map(q, columns))}) VALUES ({', '.join(f's.{q(c)}' for c in columns)})")
 
 
 def spark_of(df: DataFrame) -> SparkSession:

@@ -2,15 +2,11 @@
 
 The DataFrame side reduces the input to one field per key (the value of the row with the largest `seq`), so the
 writes are idempotent: replaying the same input leaves the same hash. Writes go out per partition, pipelined, to a
-client made on the executor. `RedisHashClient` talks to Redis when the `redis` package is installed;
-`FolderHashClient` keeps each field in a file under a shared folder and serves tests and dry runs.
+client made on the executor. `RedisHashClient` talks to Redis when the `redis` package is installed.
 """
 
 from __future__ import annotations
 
-import hashlib
-import json
-import os
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame
@@ -40,38 +36,6 @@ class RedisHashClient:
         self._r.close()
 
 
-class FolderHashClient:
-    """A hash kept as one small file per field under `root/name/`; rewriting a field replaces it."""
-
-    def __init__(self, root: str):
-        self.root = root
-
-    def hset_many(self, name: str, mapping: dict[str, str]) -> None:
-        folder = os.path.join(self.root, name)
-        os.makedirs(folder, exist_ok=True)
-        for field, value in mapping.items():
-            fname = hashlib.sha1(field.encode("utf-8")).hexdigest()
-            tmp = os.path.join(folder, f".{fname}.tmp-{os.getpid()}")
-            with open(tmp, "w", encoding="utf-8") as fh:
-                json.dump({"field": field, "value": value}, fh)
-            os.replace(tmp, os.path.join(folder, fname))
-
-    def close(self) -> None:
-        return None
-
-    @staticmethod
-    def read_hash(root: str, name: str) -> dict[str, str]:
-        folder = os.path.join(root, name)
-        out = {}
-        for f in os.listdir(folder) if os.path.isdir(folder) else []:
-            if f.startswith("."):
-                continue
-            with open(os.path.join(folder, f), encoding="utf-8") as fh:
-                rec = json.load(fh)
-            out[rec["field"]] = rec["value"]
-        return out
-
-
 def write_hash(df: DataFrame, name: str, field: str, value: str, client_factory: Callable[[], object],
                batch_size: int = 1000) -> None:
     """Write `field -> value` of every row into the hash `name`, in pipelined batches per partition."""

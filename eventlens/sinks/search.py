@@ -1,14 +1,12 @@
 """Search-index sink: one document per row, with the row's `seq` as document id so retried writes replace.
 
 `reading_documents` builds the documents with Spark expressions. `write_documents` sends them per partition in
-bulk requests. `HttpBulkIndexClient` speaks the Elasticsearch bulk API over HTTP with the standard library;
-`FolderIndexClient` stores one JSON file per document id and serves tests and dry runs.
+bulk requests. `HttpBulkIndexClient` speaks the Elasticsearch bulk API over HTTP with the standard library.
 """
 
 from __future__ import annotations
 
 import json
-import os
 import urllib.request
 from collections.abc import Callable, Iterable
 
@@ -51,35 +49,6 @@ class HttpBulkIndexClient:
         return None
 
 
-class FolderIndexClient:
-    """An index kept as one JSON file per document id under `root/index/`."""
-
-    def __init__(self, root: str):
-        self.root = root
-
-    def index_many(self, index: str, docs: list[tuple[str, dict]]) -> None:
-        folder = os.path.join(self.root, index)
-        os.makedirs(folder, exist_ok=True)
-        for doc_id, body in docs:
-            tmp = os.path.join(folder, f".{doc_id}.tmp-{os.getpid()}")
-            with open(tmp, "w", encoding="utf-8") as fh:
-                json.dump(body, fh, ensure_ascii=False)
-            os.replace(tmp, os.path.join(folder, f"{doc_id}.json"))
-
-    def close(self) -> None:
-        return None
-
-    @staticmethod
-    def read_index(root: str, index: str) -> dict[str, dict]:
-        folder = os.path.join(root, index)
-        out = {}
-        for f in os.listdir(folder):
-            if f.endswith(".json") and not f.startswith("."):
-                with open(os.path.join(folder, f), encoding="utf-8") as fh:
-                    out[f[:-5]] = json.load(fh)
-        return out
-
-
 def write_documents(docs: DataFrame, index: str, client_factory: Callable[[], object], id_col: str = "doc_id",
                     batch_size: int = 500) -> None:
     """Write every row of `docs` as a document of `index`, keyed by `id_col`."""

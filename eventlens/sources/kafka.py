@@ -2,24 +2,16 @@
 
 `relay_messages` is the whole transformation, a pure DataFrame function checked against SQL. The transports
 around it use Spark's Kafka source and sink (`format("kafka")`), which need the Kafka connector on the cluster's
-class path. `FolderTopic` is a stand-in topic, a folder of Parquet files with `key`, `value` and a position, used
-where no broker is reachable; it supports the same batch and streaming reads.
+class path.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from eventlens.functions.expressions import double_text, parse_sensor_line
 
-TOPIC_SCHEMA = T.StructType([
-    T.StructField("seq", T.LongType()),
-    T.StructField("key", T.StringType()),
-    T.StructField("value", T.StringType()),
-])
-
 
 def relay_messages(messages: DataFrame, position: str = "seq", value: str = "value") -> DataFrame:
     """Valid sensor lines as `(seq, key, value)`: key = trimmed id, value = `id,seconds,temperature`.
@@ -45,26 +37,3 @@ def read_topic(spark: SparkSession, topic: str, options: dict[str, str], streami
 def publish(df: DataFrame, topic: str, options: dict[str, str]) -> None:
     """Publish `key` and `value` columns to a Kafka topic (batch)."""
     df.select("key", "value").write.format("kafka").option("topic", topic).options(**options).save()
-
-
-class FolderTopic:
-    """A topic kept as Parquet files in a folder shared by all executors."""
-
-    def __init__(self, path: str):
-        self.path = path
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(TOPIC_SCHEMA).parquet(self.path)
-
-    def read_stream(self, spark: SparkSession, max_files_per_trigger: int = 1) -> DataFrame:
-        return (spark.readStream.schema(TOPIC_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger)
-                .parquet(self.path))
-
-    def publish(self, df: DataFrame) -> None:
-        df.select(*[F.col(f.name).cast(f.dataType) for f in TOPIC_SCHEMA.fields]).write.mode("append").parquet(
-            self.path)
-
-
-def relay(source: FolderTopic, target: FolderTopic, spark: SparkSession) -> None:
-    """One relay run between stand-in topics."""
-    target.publish(relay_messages(source.read(spark)))

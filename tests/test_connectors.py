@@ -7,17 +7,23 @@ import os
 import uuid
 
 import duckdb
+import pytest
+import standins
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
+from standins import FolderHashClient, FolderIndexClient, FolderTopic
 
+from eventlens.operators.transforms import redistribute
 from eventlens.plans import sensors, traffic, users
 from eventlens.sinks import jdbc as jdbc_sink
-from eventlens.sinks.keyvalue import FolderHashClient, sensor_temperature_hash
-from eventlens.sinks.search import FolderIndexClient, reading_documents, write_documents
+from eventlens.sinks.keyvalue import sensor_temperature_hash
+from eventlens.sinks.search import reading_documents, write_documents
 from eventlens.sinks.tables import write_by_day, write_routes
 from eventlens.sources.files import csv_table, write_csv
-from eventlens.sources.kafka import FolderTopic, relay
+from eventlens.sources.kafka import relay_messages
 from eventlens.tables import read_table
 
+cloudpickle.register_pickle_by_value(standins)  # the workers don't see the folder of the tests
 DERBY = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
 
 
@@ -62,7 +68,7 @@ def test_topic_relay_between_folder_topics(spark, small_dir, scratch_dir):
                                                                F.col("line").alias("value"))
     src, dst = FolderTopic(os.path.join(scratch_dir, "raw")), FolderTopic(os.path.join(scratch_dir, "clean"))
     src.publish(lines)
-    relay(src, dst, spark)
+    dst.publish(relay_messages(src.read(spark)))
     got = sorted(tuple(r) for r in dst.read(spark).collect())
     exp = sorted(tuple(r) for r in sensors.sensor_kafka_relay(spark, small_dir).collect())
     assert got == exp
@@ -97,3 +103,20 @@ def test_routes_land_in_their_own_folders(spark, small_dir, scratch_dir):
     assert sorted(f for f in os.listdir(out) if not f.startswith(".")) == ["_SUCCESS", "route=high", "route=low"]
     n = duckdb.sql(f"SELECT count(*) FROM '{small_dir}/sensor_readings.parquet'").fetchall()[0][0]
     assert spark.read.parquet(out).count() == n
+
+
+def test_upsert_statement_for_mysql():
+    assert jdbc_sink.upsert_statement("jdbc:mysql://host/db", "temps", "stage", "id", ["temp"], "seq") == (
+        "INSERT INTO temps (`id`, `temp`, `seq`) SELECT s.`id`, s.`temp`, s.`seq` FROM stage s ON DUPLICATE KEY UPDATE "
+        "`temp` = IF(s.`seq` > temps.`seq`, s.`temp`, temps.`temp`), `seq` = IF(s.`seq` > temps.`seq`, s.`seq`, temps.`seq`)")
+
+
+@pytest.mark.parametrize("mode", ["key", "random", "even", "fewer"])
+def test_redistribution_changes_no_row(spark, small_dir, mode):
+    readings = read_table(spark, small_dir, "sensor_readings").repartition(6)
+    laid = redistribute(readings, mode, 3, "sensor_id")
+    assert laid.rdd.getNumPartitions() == 3
+    assert sorted(map(str, laid.collect())) == sorted(map(str, readings.collect()))
+    if mode == "key":
+        places = laid.select("sensor_id", F.spark_partition_id().alias("p")).distinct()
+        assert places.count() == places.select("sensor_id").distinct().count()
