@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from eventlens.session import scratch_path
-from eventlens.streaming import orders, successions, windows
+from eventlens.streaming import activity, orders, successions, user_works, windows
 from eventlens.streaming.common import finish, landing_table
 
 
@@ -93,3 +93,32 @@ SELECT sensor_id, window_start, window_start + INTERVAL 5 SECOND AS window_end,
        count(*) FILTER (NOT late) AS readings, count(*) FILTER (late) AS too_late
 FROM j GROUP BY 1, 2
 """
+
+
+def live_user_works(spark: SparkSession, tables: str) -> DataFrame:
+    """Users with their occupations, from two streams; a user without one has a null occupation until it arrives."""
+    target, progress = _places(spark, "user-works")
+    finish(user_works.start(spark, landing_table(tables, "user_profiles"), landing_table(tables, "user_works"), target, progress))
+    return user_works.read_user_works(spark, target)
+
+
+LIVE_USER_WORKS_SQL = "SELECT p.user_id, p.user_name, w.work FROM user_profiles p LEFT JOIN user_works w ON w.user_id = p.user_id"
+
+
+def live_activity_hourly(spark: SparkSession, tables: str) -> DataFrame:
+    """Clicks, logins and order events per hour, and whether all three streams have passed it."""
+    target, progress = _places(spark, "activity")
+    finish(activity.start(spark, {s: landing_table(tables, table) for s, table in activity.STREAMS.items()}, target, progress))
+    return activity.read_overview(spark, target)
+
+
+LIVE_ACTIVITY_HOURLY_SQL = """
+WITH r AS (SELECT DISTINCT 'clicks' AS stream, seq, ts FROM user_behavior WHERE ts IS NOT NULL
+           UNION ALL SELECT 'logins', seq, ts FROM login_events
+           UNION ALL SELECT 'order_events', seq, ts FROM order_events),
+m AS (SELECT CASE WHEN count(*) = 3 THEN min(largest) END AS slowest FROM (SELECT max(ts) AS largest FROM r GROUP BY stream))
+SELECT to_timestamp(epoch_us(ts) // 3600000000 * 3600) AS hour_start, count(*) FILTER (stream = 'clicks') AS clicks,
+       count(*) FILTER (stream = 'logins') AS logins, count(*) FILTER (stream = 'order_events') AS order_events,
+       coalesce(hour_start + INTERVAL 1 HOUR <= any_value(slowest), false) AS complete
+FROM r, m GROUP BY 1
+"""
