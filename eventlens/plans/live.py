@@ -9,8 +9,9 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from eventlens.plans.messages import DYNAMIC_KEYWORD_FILTER_SQL
 from eventlens.session import scratch_path
-from eventlens.streaming import activity, orders, successions, user_works, windows
+from eventlens.streaming import activity, keywords, orders, successions, user_works, windows
 from eventlens.streaming.common import finish, landing_table
 
 
@@ -122,3 +123,13 @@ SELECT to_timestamp(epoch_us(ts) // 3600000000 * 3600) AS hour_start, count(*) F
        coalesce(hour_start + INTERVAL 1 HOUR <= any_value(slowest), false) AS complete
 FROM r, m GROUP BY 1
 """
+
+
+def live_keyword_filter(spark: SparkSession, tables: str) -> DataFrame:
+    """Messages with the keyword in force at their time, while both stream in."""
+    target, progress = _places(spark, "keyword-matches")
+    finish(keywords.start(spark, landing_table(tables, "message_log"), landing_table(tables, "keyword_updates"), target, progress))
+    return keywords.read_matches(spark, target)
+
+
+LIVE_KEYWORD_FILTER_SQL = DYNAMIC_KEYWORD_FILTER_SQL
