@@ -33,21 +33,26 @@ MERGE_BYTES = 8 << 20       # bytes of passages merged at once
 BLOCK_PASSAGES = 20_000     # different passages of one anchor in a block; a task compares two blocks
 
 
+def gram_hashes(data: np.ndarray) -> np.ndarray:
+    """A hash of the ANCHOR bytes from every place on; `data` has at least ANCHOR bytes."""
+    eight = np.ndarray((len(data) - 7,), "<u8", np.ascontiguousarray(data), strides=(1,))
+    grams = len(data) - ANCHOR + 1
+    hashes = np.zeros(grams, np.uint64)
+    for k in range(0, ANCHOR, 8):
+        hashes = (hashes ^ eight[k: k + grams]) * np.uint64(0x9E3779B97F4A7C15)
+        hashes ^= hashes >> np.uint64(32)
+    return hashes * np.uint64(0xD6E8FEB86659FD93)
+
+
 def anchored_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(first start, number of starts, anchor hash) of the runs of LENGTH-byte strings that share an anchor."""
     n = len(data)
     if n < LENGTH:
         return (np.zeros(0, np.int64),) * 2 + (np.zeros(0, np.uint64),)
-    eight = np.ndarray((n - 7,), "<u8", np.ascontiguousarray(data), strides=(1,))
-    grams = n - ANCHOR + 1
-    hashes = np.zeros(grams, np.uint64)
-    for k in range(0, ANCHOR, 8):
-        hashes = (hashes ^ eight[k: k + grams]) * np.uint64(0x9E3779B97F4A7C15)
-        hashes ^= hashes >> np.uint64(32)
-    hashes *= np.uint64(0xD6E8FEB86659FD93)
+    hashes = gram_hashes(data)
     # The least hash in a window, the first place on ties: the place fills the low bits.
     low = np.uint64(max(1, int(n).bit_length()))
-    least = (hashes >> low << low) | np.arange(grams, dtype=np.uint64)
+    least = (hashes >> low << low) | np.arange(len(hashes), dtype=np.uint64)
     width = 1
     while 2 * width <= SPAN:
         least = np.minimum(least[:-width], least[width:])
@@ -144,10 +149,32 @@ def repeated_starts(passages: list[tuple[int, int, int, bytes]]) -> Iterator[tup
         yield doc_id, start + int(again[a] - begins[of[a]]), int(b - a)
 
 
+def with_mates(anchors: np.ndarray, passages: list[tuple[int, int, int, bytes]]) -> list[tuple[int, int, int, bytes]]:
+    """The passages that may share a string of LENGTH bytes with another one of the same anchor.
+
+    Around its anchor such a string has at least ANCHOR bytes before or ANCHOR bytes after it, as 3 * ANCHOR < LENGTH. So
+    a passage whose bytes on both sides are its own repeats nothing, and needn't be merged.
+    """
+    ends = np.cumsum([len(p[3]) for p in passages])
+    begins = np.append(0, ends[:-1])
+    grams = gram_hashes(np.frombuffer(b"".join(p[3] for p in passages), np.uint8))
+    at = np.flatnonzero(grams == np.repeat(anchors, ends - begins)[:len(grams)])
+    of, first = np.unique(np.searchsorted(ends, at, "right"), return_index=True)
+    place = at[first]  # a passage's anchor is the first place in it with this hash
+    mates = np.zeros(len(passages), bool)
+    for side, inside in ((place - ANCHOR, place - ANCHOR >= begins[of]), (place + ANCHOR, place + 2 * ANCHOR <= ends[of])):
+        rows = of[inside]
+        _, group, n = np.unique(anchors[rows] * np.uint64(0x9E3779B97F4A7C15) + grams[side[inside]], return_inverse=True, return_counts=True)
+        mates[rows] |= n[group] > 1
+    return [passages[k] for k in np.flatnonzero(mates)]
+
+
 def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows (anchor, i, j, doc_id, start, n_starts, bytes), sorted by the first three, to repeated starts."""
-    def result(passages: list) -> pa.RecordBatch:
-        columns = list(zip(*repeated_starts(passages))) or [[]] * 3
+    def result(rows: list) -> pa.RecordBatch:
+        passages = with_mates(np.array([r[0] for r in rows], np.int64).view(np.uint64), [r[1] for r in rows])
+        columns = list(zip(*repeated_starts(passages))) if passages else []
+        columns = columns or [[]] * 3
         return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, (pa.int64(), pa.int32(), pa.int32()))], names=["doc_id", "start", "n_starts"])
 
     waiting, size, key = [], 0, None
@@ -158,7 +185,7 @@ def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield result(waiting)
                 waiting, size = [], 0
             key = anchor, i, j
-            waiting.append(tuple(passage))
+            waiting.append((anchor, tuple(passage)))
             size += len(passage[3])
     if waiting:
         yield result(waiting)

@@ -196,6 +196,28 @@ def test_merged_shards_equal_a_plain_search(monkeypatch, shard):
     assert got & full == expected
 
 
+def test_passages_without_a_mate_share_nothing():
+    import numpy as np
+
+    rng = random.Random(1)
+    shared = [bytes(rng.choices(b"abcdefgh \n", k=400)) for _ in range(8)]
+    cut = lambda text, start: text[start:start + rng.randrange(40, 220)]
+    texts = [b"".join(x for _ in range(4) for x in (cut(rng.choice(shared), rng.randrange(300)), bytes(rng.choices(b"xyzw", k=rng.randrange(30)))))
+             + b"ab" * 120 * (d % 9 == 0) for d in range(60)]
+    anchors, passages, seen, expected = [], [], set(), set()
+    for d, text in enumerate(texts):
+        starts, counts, found = substrings.anchored_runs(np.frombuffer(text, np.uint8), np.array([0, len(text)]))
+        anchors += found.tolist()
+        passages += [(d, s, n, text[s:s + n + 99]) for s, n in zip(starts.tolist(), counts.tolist())]
+        for p in range(len(text) - 99):
+            if text[p:p + 100] in seen:
+                expected.add((d, p))
+            seen.add(text[p:p + 100])
+    kept = substrings.with_mates(np.array(anchors, np.uint64), passages)
+    assert len(kept) < len(passages)
+    assert {(d, s + k) for d, s, n in substrings.repeated_starts(kept) for k in range(n)} == expected
+
+
 def test_token_files_and_sequences(docs, nothing, texts):
     tokenizer = Tokenizer.from_str(read_tokenizer("word_bpe_49k.json"))
     got, start = by_id(token_planes.token_table(docs), "start", "n_tokens", "ids_crc32"), 0
