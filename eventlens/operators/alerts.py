@@ -63,8 +63,8 @@ def _rising(readings: DataFrame, key: str, value: str, duration_ms: int, first_a
     the numbers of the stretches are computed in chunks, and so is the choice of rises, so a busy key is spread over many
     tasks, whether it ever falls or not.
     """
-    rows = readings.where(F.col(value).isNotNull()).select(key, "seq", F.unix_micros("arrival_ts").alias("at"), value)
-    ko = ordering.KeyedOrder(rows, [key], ["seq"])
+    known = readings.where(F.col(value).isNotNull()).select(key, "seq", F.unix_micros("arrival_ts").alias("at"), value)
+    ko = ordering.KeyedOrder(known, [key], ["seq"])
     rows = ko.neighbors(lambda d, w: d.withColumn("_last", F.lag(value).over(w)), 1, finish=False)
     first = F.lit(SMALLEST_POSITIVE_DOUBLE) if first_arms else F.lit(None).cast("double")
     last = F.coalesce(F.col("_last"), first)
@@ -74,7 +74,7 @@ def _rising(readings: DataFrame, key: str, value: str, duration_ms: int, first_a
     rows = rows.select(key, F.coalesce("_stretch", F.lit(0)).alias("_stretch"), "seq", "at", "_rise", "_fall")
 
     duration = duration_ms * 1000
-    armed = spaced(rows.where("_rise").select(key, "_stretch", "seq", "at"), [key, "_stretch"], "at", duration)
+    armed = spaced(rows.where("_rise").select(key, "_stretch", "seq", "at"), [key, "_stretch"], "at", duration, spread=known)
     falls = rows.where("_fall").select(F.col(key).alias("_key"), F.col("_stretch").alias("_ended"), F.col("at").alias("_fell"))
     ended = armed.join(falls, F.col(key).eqNullSafe(F.col("_key")) & (F.col("_stretch") == F.col("_ended")), "left")
     return ended.where(F.col("_fell").isNull() | (F.col("_fell") >= F.col("at") + duration)).select(
@@ -101,7 +101,7 @@ def periodic_total(readings: DataFrame, key: str = "sensor_id", period_ms: int =
     """
     rows = readings.select(key, "seq", F.unix_micros("arrival_ts").alias("at"))
     numbered = ordering.running(rows, [key], ["seq"], [("_n", "count", F.lit(1))])
-    starts = spaced(numbered, [key], "at", period_ms * 1000)
+    starts = spaced(numbered, [key], "at", period_ms * 1000, spread=rows)
     following = ordering.with_neighbors(starts, [key], ["seq"], lambda d, w: d.withColumn("_next", F.lead("_n").over(w)), 1)
     counts = rows.groupBy(F.col(key).alias("_key")).agg(F.count(F.lit(1)).alias("_all"))
     total = F.coalesce(F.col("_next") - 1, F.col("_all"))

@@ -7,12 +7,14 @@ import random
 from collections import Counter, defaultdict
 
 import duckdb
+import pandas as pd
 import pytest
 from landing import land
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from eventlens.operators import alerts, text
-from eventlens.operators.spacing import spaced
+from eventlens.operators.spacing import map_groups, spaced
 from eventlens.plans import custom, messages, sensors, traffic
 from eventlens.streaming.common import finish
 
@@ -215,3 +217,11 @@ def test_spaced_rows_match_a_plain_choice(spark, tiny_chunks, gap):
                 free = t + gap
     got = spaced(spark.createDataFrame(rows, "key string, seq long, at long").repartition(3), ["key"], "at", gap)
     assert sorted(map(tuple, got.collect()), key=str) == sorted(expected, key=str)
+
+
+def test_many_small_groups_share_a_call(spark):
+    rows = spark.range(20_000).selectExpr("nullif(id div 2, 0) as key", "id % 2 as seq").repartition(3)
+    calls = map_groups(rows, ["key"], ["seq"], lambda part, numbers: pd.DataFrame({"groups": [numbers[-1] + 1], "n": [len(part)]}),
+                       T.StructType([T.StructField("groups", T.LongType()), T.StructField("n", T.LongType())])).collect()
+    assert sum(c["groups"] for c in calls) == 10_000 and all(c["n"] == 2 * c["groups"] for c in calls)
+    assert len(calls) < 100
