@@ -73,9 +73,9 @@ def test_hot_items_stream_ranks_each_hour_once(spark, small_dir, scratch_dir):
     behavior = read_table(spark, small_dir, "user_behavior")
     cut = behavior.agg(F.percentile_approx("seq", 0.5)).first()[0]
     land(behavior.where(F.col("seq") <= cut), source, "seq", 2)
-    run(hot_items.start(spark, source, target, ck))
+    run(hot_items.start(spark, source, target, ck, max_files_per_trigger=1))
     land(behavior.where(F.col("seq") > cut), source, "seq", 1, first=2)
-    run(hot_items.start(spark, source, target, ck))
+    run(hot_items.start(spark, source, target, ck, max_files_per_trigger=1))
     assert_same(hot_items.read_rankings(spark, target, ended=True), small_dir, traffic.HOT_ITEMS_STREAM_SQL)
     final = hot_items.read_rankings(spark, target)
     assert final.where(F.col("window_end") > F.lit(behavior.agg(F.max("ts")).first()[0])).count() == 0
@@ -91,6 +91,6 @@ def test_hot_items_stream_counts_late_views_of_open_hours(spark, scratch_dir):
         rows = spark.createDataFrame([(s, 7, item, 1, "pv", f"2026-03-02 {t}:00") for s, item, t in batch],
                                      "seq long, user_id long, item_id long, category_id long, behavior string, ts string")
         land(rows.withColumn("ts", F.col("ts").cast("timestamp")), source, "seq", 1, first=i)
-    run(hot_items.start(spark, source, sink, ck))
+    run(hot_items.start(spark, source, sink, ck, max_files_per_trigger=1))
     got = hot_items.read_rankings(spark, sink).where("hour(window_start) = 10").select("item_id", "views").collect()
     assert sorted(map(tuple, got)) == [(1, 2), (2, 3)]
