@@ -39,7 +39,7 @@ def count_batch(rows: DataFrame, target: str, batch_id: int) -> None:
     replace_batch(rows.groupBy("stream").agg(F.max("ts").alias("largest")), os.path.join(target, "reached"), batch_id)
 
 
-def start(spark: SparkSession, sources: dict[str, str], target: str, checkpoint: str, max_files_per_trigger: int = 1,
+def start(spark: SparkSession, sources: dict[str, str], target: str, checkpoint: str, max_files_per_trigger: int | None = None,
           available_now: bool = True) -> StreamingQuery:
     """Keep the overview below `target` current; `sources` has the landing folder of each stream in `STREAMS`."""
     parts = [read_landing(spark, table, sources[stream], max_files_per_trigger).select(F.lit(stream).alias("stream"), "seq", "ts")
