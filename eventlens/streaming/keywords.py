@@ -42,7 +42,7 @@ def judge_batch(rows: DataFrame, target: str, batch_id: int) -> None:
     replace_batch(found.select("seq", *[F.when(hit, F.col(c)).alias(c) for c in ("text", "keyword")]), os.path.join(target, "judged"), batch_id)
 
 
-def start(spark: SparkSession, messages: str, updates: str, target: str, checkpoint: str, max_files_per_trigger: int = 1,
+def start(spark: SparkSession, messages: str, updates: str, target: str, checkpoint: str, max_files_per_trigger: int | None = None,
           available_now: bool = True) -> StreamingQuery:
     """Judge the messages landing in one folder by the keyword changes landing in another."""
     texts = read_landing(spark, "message_log", messages, max_files_per_trigger).select(
