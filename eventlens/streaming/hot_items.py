@@ -40,7 +40,7 @@ def rank_batch(behavior: DataFrame, target: str, batch_id: int, n: int = 3) -> N
     record_reached(behavior, target, batch_id)
 
 
-def start(spark: SparkSession, source: str, target: str, checkpoint: str, n: int = 3, max_files_per_trigger: int = 1,
+def start(spark: SparkSession, source: str, target: str, checkpoint: str, n: int = 3, max_files_per_trigger: int | None = None,
           available_now: bool = True) -> StreamingQuery:
     """Rank the behaviour rows that land in `source`, in the order of `seq`."""
     behavior = read_landing(spark, "user_behavior", source, max_files_per_trigger)
