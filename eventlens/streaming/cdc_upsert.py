@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventlens.sources.cdc import change_key, parse_changes
+from eventlens.streaming.common import read_landing
 
 TARGET = T.StructType([
     T.StructField("id", T.LongType()),
@@ -115,13 +116,10 @@ def apply_batch(spark: SparkSession, envelopes: DataFrame, target: str, batch_id
         changes.unpersist()
 
 
-def start(spark: SparkSession, source: str, target: str, checkpoint: str, max_files_per_trigger: int = 1,
+def start(spark: SparkSession, source: str, target: str, checkpoint: str, max_files_per_trigger: int | None = None,
           available_now: bool = True, buckets: int = DEFAULT_BUCKETS):
     """Stream landed envelope files from `source` into the target table; returns the running query."""
-    from eventlens.tables import SCHEMAS
-
-    stream = (spark.readStream.schema(SCHEMAS["change_envelopes"]).option("maxFilesPerTrigger", max_files_per_trigger)
-              .parquet(source))
+    stream = read_landing(spark, "change_envelopes", source, max_files_per_trigger)
 
     def each(batch: DataFrame, batch_id: int) -> None:
         apply_batch(spark, batch, target, batch_id, buckets)
