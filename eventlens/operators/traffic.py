@@ -6,6 +6,9 @@ count once. Behaviour labels arrive with stray blanks and mixed case and are com
 
 from __future__ import annotations
 
+import math
+
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,6 +18,17 @@ HOUR = "1 hour"
 VALID_BEHAVIORS = ("pv", "cart", "fav", "buy")
 # Accuracy of the distinct-count sketches: 2^14 registers, about 0.8% relative standard error.
 SKETCH_LG_K = 14
+# Rows that a task groups at once, about 100 bytes of memory each.
+ROWS_PER_TASK = 2_000_000
+
+
+def dealt(rows: DataFrame, number: int, *columns: str) -> DataFrame:
+    """Rows dealt out by `columns` to so many tasks that none holds much more than `ROWS_PER_TASK` of `number` rows.
+
+    Grouping by these columns and others then needs no further shuffle, and its memory doesn't grow with the table.
+    """
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(number / ROWS_PER_TASK))
+    return rows.repartition(tasks, *columns)
 
 
 def page_views(behavior: DataFrame, *columns: str) -> DataFrame:
@@ -24,9 +38,8 @@ def page_views(behavior: DataFrame, *columns: str) -> DataFrame:
     return pv.dropDuplicates(["seq"])
 
 
-def _hour(df: DataFrame, size: str = HOUR, slide: str | None = None) -> DataFrame:
-    w = F.window("ts", size, slide) if slide else F.window("ts", size)
-    return df.withColumn("_w", w).withColumn("window_start", F.col("_w.start")).withColumn(
+def _hour(df: DataFrame, size: str = HOUR) -> DataFrame:
+    return df.withColumn("_w", F.window("ts", size)).withColumn("window_start", F.col("_w.start")).withColumn(
         "window_end", F.col("_w.end")).drop("_w")
 
 
@@ -66,11 +79,36 @@ def daily_visitors_from_sketches(hourly_sketches: DataFrame) -> DataFrame:
     return per_day.select("day", F.hll_sketch_estimate("sketch").cast("double").alias("visitors_estimate"))
 
 
+def _views_per_item(behavior: DataFrame, number: int, size: str) -> DataFrame:
+    """Page views per item, null for views without one, and tumbling window.
+
+    Replayed copies are equal in all columns, so they meet in the task of their item and window and are dropped there. A hot
+    item is spread over its windows.
+    """
+    pv = behavior.where(normalized("behavior") == "pv").where(F.col("ts").isNotNull()).select("seq", "ts", "item_id")
+    keys = ["item_id", "window_start", "window_end"]
+    pv = dealt(_hour(pv, size).select("seq", *keys), number, "item_id", "window_start")
+    return pv.dropDuplicates([*keys, "seq"]).groupBy(*keys).agg(F.count(F.lit(1)).alias("views"))
+
+
 def item_views(behavior: DataFrame, size: str = HOUR, slide: str | None = None) -> DataFrame:
-    """Page views per item and tumbling (or sliding) window: `(item_id, window_start, window_end, views)`."""
-    pv = _hour(page_views(behavior, "item_id").where(F.col("item_id").isNotNull()), size, slide)
-    # Partial aggregation before the shuffle absorbs a hot item: each task sends one count per (window, item).
-    return pv.groupBy("item_id", "window_start", "window_end").agg(F.count(F.lit(1)).alias("views"))
+    """Page views per item and tumbling (or sliding) window: `(item_id, window_start, window_end, views)`.
+
+    Sliding windows add up the views of the short stretches that they consist of.
+    """
+    known, number = behavior.where(F.col("item_id").isNotNull()), behavior.count()
+    if not slide:
+        return _views_per_item(known, number, size)
+    length, step = [pd.Timedelta(t).value // 1000 for t in (size, slide)]
+    stretches = _views_per_item(known, number, f"{math.gcd(length, step)} microseconds")
+    stretches = dealt(stretches, number * math.ceil(length / step), "item_id").withColumn("_at", F.unix_micros("window_start"))
+    last = F.col("_at") - F.pmod("_at", F.lit(step))
+    starts = F.array(*[last - k * step for k in range(math.ceil(length / step))])
+    # Unlike `window`, `explode` keeps the rows dealt out by item, so the sums need no shuffle.
+    windows = stretches.select("item_id", "views", "_at", F.explode(starts).alias("_start")).where(F.col("_at") < F.col("_start") + length)
+    sums = windows.groupBy("item_id", "_start").agg(F.sum("views").alias("views"))
+    return sums.select("item_id", F.timestamp_micros("_start").alias("window_start"),
+                       F.timestamp_micros(F.col("_start") + length).alias("window_end"), "views")
 
 
 def category_views(behavior: DataFrame, size: str = HOUR) -> DataFrame:

@@ -78,3 +78,30 @@ def test_clean_load_partitions_every_seq(spark, small_dir):
     total = spark.read.parquet(f"{small_dir}/user_behavior.parquet").select("seq").distinct().count()
     assert clean.count() + bad.count() == total
     assert clean.select("seq").intersect(bad.select("seq")).count() == 0
+
+
+@pytest.mark.parametrize("job,sql", [(plans.hot_items_sliding, plans.HOT_ITEMS_SLIDING_SQL)])
+def test_tasks_grow_in_number_not_in_size(spark, small_dir, monkeypatch, job, sql):
+    from eventlens.operators import traffic
+
+    largest = []
+    deal = traffic.dealt
+
+    def watched(rows, number, *columns):
+        out = deal(rows, number, *columns)
+        largest.append(out.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0])
+        return out
+
+    monkeypatch.setattr(traffic, "ROWS_PER_TASK", 500)
+    monkeypatch.setattr(traffic, "dealt", watched)
+    assert_same(job(spark, small_dir), small_dir, sql)
+    assert len(largest) == 2 and max(largest) < 1000
+
+
+def test_windows_that_their_slide_does_not_divide(spark):
+    from eventlens.operators.traffic import item_views
+
+    rows = spark.createDataFrame([(i, 1, "pv", 37 * i) for i in range(40)], "seq long, item_id long, behavior string, at long")
+    got = item_views(rows.withColumn("ts", F.timestamp_seconds("at")), "5 minutes", "2 minutes").collect()
+    expected = {w: n for w in range(-240, 1560, 120) if (n := sum(w <= 37 * i < w + 300 for i in range(40)))}
+    assert {int(r["window_start"].timestamp()): r["views"] for r in got} == expected
