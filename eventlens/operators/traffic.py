@@ -35,7 +35,7 @@ def page_views(behavior: DataFrame, *columns: str) -> DataFrame:
     """Distinct page-view rows (normalized behavior 'pv') with a known event time, one per `seq`."""
     keep = ["seq", "ts", *columns]
     pv = behavior.where(normalized("behavior") == "pv").where(F.col("ts").isNotNull()).select(*keep)
-    return pv.dropDuplicates(["seq"])
+    return dealt(pv, behavior.count(), "seq").dropDuplicates(["seq"])
 
 
 def _hour(df: DataFrame, size: str = HOUR) -> DataFrame:
@@ -52,9 +52,12 @@ def page_views_per_window(behavior: DataFrame, size: str = HOUR) -> DataFrame:
 def unique_visitors(behavior: DataFrame, size: str = HOUR) -> DataFrame:
     """Exact number of distinct non-null users with a page view per window (0 when all views are anonymous)."""
     pv = behavior.where(normalized("behavior") == "pv").where(F.col("ts").isNotNull()).select("ts", "user_id")
-    pv = _hour(pv, size)
+    # Anonymous views only show that the window had views, so they needn't meet in one task.
+    pv = _hour(pv, size).withColumn("_deal", F.coalesce("user_id", F.unix_micros("ts"))).drop("ts")
+    pv = dealt(pv, behavior.count(), "window_start", "_deal")
     # Replayed copies carry the same user, so no de-duplication by seq is needed for a distinct count.
-    return pv.groupBy("window_start", "window_end").agg(F.count_distinct("user_id").alias("visitors"))
+    once = pv.dropDuplicates(["window_start", "_deal", "window_end", "user_id"])
+    return once.groupBy("window_start", "window_end").agg(F.count_distinct("user_id").alias("visitors"))
 
 
 def visitor_sketches(behavior: DataFrame, size: str = HOUR, lg_k: int = SKETCH_LG_K) -> DataFrame:
@@ -165,15 +168,12 @@ def buy_conversion(behavior: DataFrame) -> DataFrame:
 
 def traffic_report(behavior: DataFrame, size: str = HOUR) -> DataFrame:
     """One row per window: page views, distinct visitors, and the most viewed item with its views."""
-    pv = _hour(page_views(behavior, "user_id", "item_id"), size)
-    totals = pv.groupBy("window_start", "window_end").agg(
-        F.count(F.lit(1)).alias("views"), F.count_distinct("user_id").alias("visitors"))
-    per_item = pv.where(F.col("item_id").isNotNull()).groupBy("window_start", "item_id").agg(
-        F.count(F.lit(1)).alias("n"))
+    per_item = _views_per_item(behavior, behavior.count(), size)
     # The best item wins on views, then on the smaller id: maximise (views, -item_id).
-    best = per_item.groupBy("window_start").agg(
-        F.max(F.struct(F.col("n"), (-F.col("item_id")).alias("neg_item"), F.col("item_id"))).alias("best"))
-    out = totals.join(best, "window_start", "left")
+    known = F.struct(F.col("views").alias("n"), (-F.col("item_id")).alias("neg_item"), F.col("item_id"))
+    totals = per_item.groupBy("window_start", "window_end").agg(
+        F.sum("views").alias("views"), F.max(F.when(F.col("item_id").isNotNull(), known)).alias("best"))
+    out = totals.join(unique_visitors(behavior, size).drop("window_end"), "window_start")
     return out.select("window_start", "window_end", "views", "visitors",
                       F.col("best.item_id").alias("top_item_id"), F.col("best.n").alias("top_item_views"))
 

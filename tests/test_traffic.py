@@ -80,7 +80,7 @@ def test_clean_load_partitions_every_seq(spark, small_dir):
     assert clean.select("seq").intersect(bad.select("seq")).count() == 0
 
 
-@pytest.mark.parametrize("job,sql", [(plans.hot_items_sliding, plans.HOT_ITEMS_SLIDING_SQL)])
+@pytest.mark.parametrize("job,sql", [(plans.hot_items_sliding, plans.HOT_ITEMS_SLIDING_SQL), (plans.hourly_traffic_report, plans.HOURLY_TRAFFIC_REPORT_SQL)])
 def test_tasks_grow_in_number_not_in_size(spark, small_dir, monkeypatch, job, sql):
     from eventlens.operators import traffic
 
