@@ -102,7 +102,9 @@ def periodic_total(readings: DataFrame, key: str = "sensor_id", period_ms: int =
     rows = readings.select(key, "seq", F.unix_micros("arrival_ts").alias("at"))
     numbered = ordering.running(rows, [key], ["seq"], [("_n", "count", F.lit(1))])
     starts = spaced(numbered, [key], "at", period_ms * 1000, spread=rows)
-    following = ordering.with_neighbors(starts, [key], ["seq"], lambda d, w: d.withColumn("_next", F.lead("_n").over(w)), 1)
+    # Cut points from the readings: those of the starts would need the whole choice once more.
+    ordered = ordering.KeyedOrder(starts, [key], ["seq"], spread=rows)
+    following = ordered.neighbors(lambda d, w: d.withColumn("_next", F.lead("_n").over(w)), 1)
     counts = rows.groupBy(F.col(key).alias("_key")).agg(F.count(F.lit(1)).alias("_all"))
     total = F.coalesce(F.col("_next") - 1, F.col("_all"))
     return following.join(counts, F.col(key).eqNullSafe(F.col("_key"))).select(

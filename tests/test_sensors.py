@@ -77,3 +77,19 @@ BOUNDED = [c for c in CASES if c[0] in (plans.global_running_index, plans.sensor
 def test_one_chunk_gives_the_same(spark, small_dir, tiny_chunks, job, sql):
     spark.conf.set("eventlens.order.chunks", "1")
     assert_same(job(spark, small_dir), small_dir, sql)
+
+
+def test_periodic_totals_choose_their_rows_once(spark, monkeypatch):
+    from eventlens.operators import alerts, ordering
+
+    read, init = [], ordering.KeyedOrder.__init__
+
+    def watched(self, df, keys, order, chunks=None, spread=None):
+        read.append((df if spread is None else spread).columns)
+        init(self, df, keys, order, chunks, spread)
+
+    monkeypatch.setattr(ordering.KeyedOrder, "__init__", watched)
+    rows = spark.range(40).selectExpr("id as seq", "'a' as sensor_id", "timestamp_seconds(id * 3) as arrival_ts")
+    got = alerts.periodic_total(rows).orderBy("total").collect()
+    assert [r["total"] for r in got] == [4, 8, 12, 16, 20, 24, 28, 32, 36, 40]
+    assert read == [["sensor_id", "seq", "at"]] * len(read)  # cut points come from the readings, not from chosen rows
