@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 from collections import Counter, defaultdict
+from unittest.mock import MagicMock
 
 import duckdb
 import pandas as pd
@@ -203,6 +204,25 @@ def test_keyed_processor_keeps_its_state_over_a_restart(spark, scratch_dir):
     assert got == {("a", 60): (3, 27.0, 20), ("b", 80): (1, None, None), ("a", 150): (4, 27.0, 20), ("c", 130): (3, 6.0, 0)}
 
 
+def test_band_reports_ask_once_for_the_bands_of_a_sensor():
+    handle = MagicMock()
+    readings, recent, bands = handle.getValueState.return_value, handle.getListState.return_value, handle.getMapState.return_value
+    readings.get.return_value, recent.get.return_value, handle.listTimers.return_value = (7,), iter([(1.0,)]), iter([5])
+    held = {band: 2 for band in range(0, 200, 10)}
+    bands.iterator.side_effect = lambda: iter([((band,), (n,)) for band, n in held.items()])
+    bands.getValue.side_effect = lambda band: (held[band[0]],)
+    processor = custom.BandReport()
+    processor.init(handle)
+    handle.reset_mock()
+    # Made-up readings, one in each band.
+    new = pd.DataFrame({"seq": range(20), "temperature": [band + 5.0 for band in held], "arrived": range(20)})
+    assert list(processor.handleInputRows(("a",), iter([new]), None)) == []
+    assert sorted(c.args for c in bands.updateValue.call_args_list) == [((band,), (3,)) for band in held]
+    readings.update.assert_called_once_with((27,))
+    recent.put.assert_called_once_with([(175.0,), (185.0,), (195.0,)])
+    assert len(handle.mock_calls) <= len(held) + 5  # each is a round trip to the JVM
+
+
 @pytest.mark.parametrize("gap", [1, 7, 60])
 def test_spaced_rows_match_a_plain_choice(spark, tiny_chunks, gap):
     rng = random.Random(gap)
